@@ -13,11 +13,11 @@ LINEAGE = ["_source_file", "_ingested_at", "file_id"]
 
 
 def typed_lines(lines: DataFrame, price: tuple[int, int], discount: tuple[int, int],
-                trim_text: bool = True) -> DataFrame:
+                trim_text: bool = True, carry=()) -> DataFrame:
     """Parse numbers and dates of landed lines; text is trimmed or left as landed.
 
-    Keeps the lineage columns present on the input and the raw fields under a
-    ``raw_`` prefix for the profiles that keep or test raw text.
+    Keeps the lineage columns present on the input, plus any ``carry`` columns
+    (for example raw text under another name).
     """
     text = {c: (F.trim(F.col(c)) if trim_text else F.col(c)) for c in TEXT_FIELDS}
     cols = [
@@ -39,4 +39,4 @@ def typed_lines(lines: DataFrame, price: tuple[int, int], discount: tuple[int, i
         parse_date("ingestion_date").alias("ingestion_date"),
     ]
     keep = [c for c in LINEAGE if c in lines.columns]
-    return lines.select(*cols, *keep)
+    return lines.select(*cols, *keep, *carry)

@@ -35,8 +35,8 @@ SILVER_COLUMNS = [
 ]
 
 
-def typed(lines: DataFrame) -> DataFrame:
-    return typed_lines(lines, PRICE, DISCOUNT, trim_text=True)
+def typed(lines: DataFrame, carry=()) -> DataFrame:
+    return typed_lines(lines, PRICE, DISCOUNT, trim_text=True, carry=carry)
 
 
 def rule_predicates() -> dict[str, F.Column]:

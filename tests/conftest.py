@@ -66,7 +66,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.9g}") if abs(v) > 1e-9 else 0.0
     if isinstance(v, Decimal):
         return v.normalize() if v == v.to_integral() else v.quantize(Decimal("0.00000001")).normalize()
     if isinstance(v, dt.datetime):
