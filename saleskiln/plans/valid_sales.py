@@ -15,7 +15,9 @@ from saleskiln.functions.codes import band, gender_case_sensitive, md5_key
 from saleskiln.operators import history as H
 from saleskiln.operators.measures import mean_half_up
 from saleskiln.plans.typed import typed_lines
+from saleskiln.session import new_run_dir
 from saleskiln.sources.landing import Landing
+from saleskiln.sources.tables import write_table
 
 PRICE = (12, 2)
 DISCOUNT = (6, 2)
@@ -181,3 +183,29 @@ def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_category_history(silver(spark, data_dir))
+
+
+def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Full refresh of every default-profile table into ``out_dir``.
+
+    Bronze is the current lines with their file lineage; silver, the four dimensions,
+    the fact (clustered by order date and category so readers skip files on either)
+    and both aggregates are each written and read back before the tables built on
+    them.  Returns the monthly category sales.  Rerunning on the same files rewrites
+    identical tables.
+    """
+    bronze = write_table(Landing(spark, data_dir).current_lines(), f"{out_dir}/bronze_sales_transactions")
+    silver_t = write_table(build_silver(bronze), f"{out_dir}/silver_sales_transactions",
+                           cluster_by=["order_date", "product_category"])
+    write_table(build_customer_latest(silver_t), f"{out_dir}/dim_customer")
+    write_table(build_product_latest(silver_t), f"{out_dir}/dim_product")
+    locations = write_table(build_location_history(silver_t), f"{out_dir}/dim_location")
+    write_table(build_category_history(silver_t), f"{out_dir}/dim_category")
+    fact = write_table(build_fact(silver_t), f"{out_dir}/fact_sales",
+                       cluster_by=["order_date", "product_category"])
+    write_table(build_state_status_sales(fact, locations), f"{out_dir}/agg_sales_by_state_status")
+    return write_table(build_category_month_sales(fact), f"{out_dir}/agg_sales_by_category_month")
+
+
+def valid_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_refresh(spark, data_dir, new_run_dir(spark, "valid_sales_refresh"))
