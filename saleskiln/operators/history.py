@@ -121,3 +121,53 @@ def as_of(hist: DataFrame, t, start: str = START, end: str = END) -> DataFrame:
     """Versions valid at ``t``: started at or before it and not yet ended."""
     t = F.lit(t).cast(hist.schema[start].dataType) if not isinstance(t, Column) else t
     return hist.filter((F.col(start) <= t) & (F.col(end).isNull() | (F.col(end) > t)))
+
+
+def hash_history(df: DataFrame, keys: Sequence[str], attrs: Sequence[str], ts: str,
+                 tiebreak: Sequence[str], start: str = "effective_start_ts",
+                 end: str = "effective_end_ts") -> DataFrame:
+    """Type-2 history that opens a version whenever the SHA-256 hash of ``attrs``
+    differs from the previous row's, ordered by ``ts`` then ``tiebreak`` then the
+    attributes (ascending, NULL first).  Rows tied on ``ts`` are not merged, so a
+    version can start and end at the same instant.  NULL attributes hash as the text
+    ``NULL``; fields are joined with ``||``.
+
+    Rows sharing a ``ts`` value (one landed file) form a bucket.  Changes inside a
+    bucket are found with a window over (key, ts); the first row of a bucket is
+    compared with the last row of the key's previous bucket through one summary row
+    per bucket; each version's end is the start of the next version, found inside
+    its bucket or, for a bucket's last version, in the next bucket that opens one.
+    No task ever holds more than one bucket of one key, however many rows the key has.
+    """
+    keys = list(keys)
+    h = F.sha2(F.concat_ws("||", *[F.coalesce(F.col(a).cast("string"), F.lit("NULL"))
+                                    for a in attrs]), 256)
+    rows = df.withColumn("_h", h)
+    order = [F.col(c).asc_nulls_first() for c in list(tiebreak) + list(attrs)]
+    in_bucket = Window.partitionBy(*keys, ts).orderBy(*order)
+    rows = (rows.withColumn("_prev", F.lag("_h").over(in_bucket))
+            .withColumn("_pos", F.row_number().over(in_bucket)))
+    changed = rows.filter(F.col("_prev").isNull() | (F.col("_h") != F.col("_prev")))
+    # position of the next change inside the bucket, if any
+    changed = changed.withColumn("_next_pos", F.lead("_pos").over(in_bucket))
+
+    per_bucket = rows.groupBy(*keys, ts).agg(
+        F.max(F.struct("_pos", "_h"))["_h"].alias("_last_h"),
+        F.min(F.struct("_pos", "_h"))["_h"].alias("_first_h"),
+        F.count_if(F.col("_prev").isNotNull() & (F.col("_h") != F.col("_prev"))).alias("_inner"))
+    by_bucket = Window.partitionBy(*keys).orderBy(ts)
+    per_bucket = per_bucket.withColumn("_before", F.lag("_last_h").over(by_bucket))
+    per_bucket = per_bucket.withColumn(
+        "_first_opens", F.col("_before").isNull() | (F.col("_first_h") != F.col("_before")))
+    per_bucket = per_bucket.withColumn(
+        "_opens", F.col("_first_opens") | (F.col("_inner") > 0))
+    per_bucket = per_bucket.withColumn(
+        "_next_ts", F.min(F.when(F.col("_opens"), F.col(ts))).over(
+            by_bucket.rowsBetween(1, Window.unboundedFollowing)))
+
+    j = changed.join(per_bucket.select(*keys, ts, "_first_opens", "_next_ts"), keys + [ts])
+    kept = j.filter((F.col("_pos") > 1) | F.col("_first_opens"))
+    out = kept.withColumn(end, F.when(F.col("_next_pos").isNotNull(), F.col(ts))
+                          .otherwise(F.col("_next_ts")))
+    return out.select(*keys, *attrs, F.col(ts).alias(start), end,
+                      F.col(end).isNull().alias("is_current"))
