@@ -43,13 +43,16 @@ def parse_decimal(c, precision: int, scale: int) -> Column:
 def parse_date(c) -> Column:
     """A real ``yyyy-MM-dd`` calendar date, else NULL.
 
-    The shape test maps every digit to 0 and compares with ``0000-00-00``; the cast
-    then rejects impossible days such as ``2024-02-31``.  Both are cheaper than a
-    regular expression and a pattern-based parser, and exactly as strict.
+    The shape test (ten characters, dashes at positions 5 and 8 only, no sign, two
+    trailing digits) leaves the cast to reject non-digits and impossible days such as
+    ``2024-02-31``.  Together they accept exactly ``^[0-9]{4}-[0-9]{2}-[0-9]{2}$``
+    dates and cost a fraction of a regular expression or a pattern-based parser.
     """
     t = trimmed(c)
-    shape = F.translate(t, "123456789", "000000000")
-    return F.when(shape == F.lit("0000-00-00"), t.try_cast("date"))
+    shape = ((F.length(t) == 10) & (F.locate("-", t, 1) == 5) & (F.locate("-", t, 6) == 8)
+             & ~t.startswith("+") & ~t.startswith("-")
+             & F.substring(t, 9, 2).try_cast("int").isNotNull())
+    return F.when(shape, t.try_cast("date"))
 
 
 def blank_to_null(c) -> Column:
