@@ -11,12 +11,13 @@ from saleskiln.plans import known_age as K
 from saleskiln.plans import repair as R
 from saleskiln.plans import valid_sales as V
 from saleskiln.plans.quality_reports import build_pass_rate
+from saleskiln.session import shared_table
 from saleskiln.sources.landing import Landing
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a table that several audits read, in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Write a table that several audits read once, as Parquet in the shared folder."""
+    return shared_table(df, "audit_input")
 
 
 def build_table_row_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:

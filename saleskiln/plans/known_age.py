@@ -20,7 +20,7 @@ from saleskiln.operators import history as H
 from saleskiln.operators import quality as Q
 from saleskiln.operators.numbering import number_rows
 from saleskiln.plans.typed import typed_lines
-from saleskiln.session import new_run_dir
+from saleskiln.session import new_run_dir, shared_table
 from saleskiln.sources.landing import Landing
 from saleskiln.sources.tables import write_table
 
@@ -277,30 +277,33 @@ class Star:
         return build_customer_lifetime_metrics(self.fact, self.customers)
 
 
-def star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(build_silver(Landing(spark, data_dir).current_lines()))
+def star(spark: SparkSession, data_dir: str, shared: bool = True) -> Star:
+    """The known-age tables of ``data_dir``; with ``shared`` the silver table is written
+    once and every dimension, the fact and the aggregates read it."""
+    s = build_silver(Landing(spark, data_dir).current_lines())
+    return Star(shared_table(s, "known_age_silver") if shared else s)
 
 
 # Query functions over the current file versions.
 
 def clean_known_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star(spark, data_dir).silver
+    return star(spark, data_dir, shared=False).silver
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star(spark, data_dir).customers
+    return star(spark, data_dir, shared=False).customers
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star(spark, data_dir).products
+    return star(spark, data_dir, shared=False).products
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star(spark, data_dir).dates
+    return star(spark, data_dir, shared=False).dates
 
 
 def location_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star(spark, data_dir).locations
+    return star(spark, data_dir, shared=False).locations
 
 
 def fact_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +324,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_gender_summary(star(spark, data_dir).silver)
+    return build_gender_summary(star(spark, data_dir, shared=False).silver)
 
 
 def monthly_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,11 +341,11 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_as_of(spark: SparkSession, data_dir: str, t: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
-    return versions_as_of(star(spark, data_dir).customers, t)
+    return versions_as_of(star(spark, data_dir, shared=False).customers, t)
 
 
 def customer_version_list(spark: SparkSession, data_dir: str, customer: str = "CUST1") -> DataFrame:
-    return version_list(star(spark, data_dir).customers, customer)
+    return version_list(star(spark, data_dir, shared=False).customers, customer)
 
 
 def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -53,3 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/saleskiln/{name}/{uuid.uuid4().hex}"
+
+
+def shared_table(df, name: str):
+    """Write ``df`` once into a fresh shared folder and return the written table.
+
+    Used where one query reads the same derived table in several branches, so the
+    landed text is parsed once rather than once per branch.
+    """
+    from saleskiln.sources.tables import staged
+    return staged(df, new_run_dir(df.sparkSession, name))

@@ -22,3 +22,15 @@ def write_table(df: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> Dat
         df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return the written table.
+
+    For plans that read the same derived table in several branches: each branch then
+    scans compact, typed columns (pruned to what it needs) instead of recomputing the
+    derivation, and the lineage is cut at the write, so a lost executor never forces
+    the derivation to rerun.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
