@@ -47,14 +47,14 @@ def build_table_row_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = _checkpointed(Landing(spark, data_dir).current_lines())
+    bronze = _checkpointed(Landing(spark, data_dir).current_lines(lineage=False))
     silver = _checkpointed(V.build_silver(bronze))
     return build_table_row_counts(bronze, silver)
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against distinct keys of each keyed table; only the line fact may repeat."""
-    lines = _checkpointed(Landing(spark, data_dir).current_lines())
+    lines = _checkpointed(Landing(spark, data_dir).current_lines(lineage=False))
     valid = V.build_silver(lines)
     customers = K.build_customer_history(K.build_silver(lines))
     checks = [
@@ -105,13 +105,13 @@ def build_history_audit(customers: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = _checkpointed(K.build_silver(Landing(spark, data_dir).current_lines()))
+    silver = _checkpointed(K.build_silver(Landing(spark, data_dir).current_lines(lineage=False)))
     return build_history_audit(K.build_customer_history(silver), K.build_product_history(silver))
 
 
 def audit_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail the published data against fixed quality limits."""
-    lines = _checkpointed(Landing(spark, data_dir).current_lines())
+    lines = _checkpointed(Landing(spark, data_dir).current_lines(lineage=False))
     silver = _checkpointed(V.build_silver(lines))
     ka = K.build_silver(lines)
     silver_stats = silver.agg(

@@ -280,7 +280,7 @@ class Star:
 def star(spark: SparkSession, data_dir: str, shared: bool = True) -> Star:
     """The known-age tables of ``data_dir``; with ``shared`` the silver table is written
     once and every dimension, the fact and the aggregates read it."""
-    s = build_silver(Landing(spark, data_dir).current_lines())
+    s = build_silver(Landing(spark, data_dir).current_lines(lineage=False))
     return Star(shared_table(s, "known_age_silver") if shared else s)
 
 

@@ -49,12 +49,12 @@ def build_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_quarantine(Landing(spark, data_dir).current_lines())
+    return build_quarantine(Landing(spark, data_dir).current_lines(lineage=False))
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per drop or warn-only rule over the current lines, none dropped."""
-    typed = V.typed(Landing(spark, data_dir).current_lines())
+    typed = V.typed(Landing(spark, data_dir).current_lines(lineage=False))
     return Q.rule_metrics(typed, warn_rules())
 
 
@@ -69,7 +69,7 @@ def build_pass_rate(lines: DataFrame) -> DataFrame:
 
 
 def pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_pass_rate(Landing(spark, data_dir).current_lines())
+    return build_pass_rate(Landing(spark, data_dir).current_lines(lineage=False))
 
 
 def build_null_counts(silver: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def build_value_frequencies(lines: DataFrame, k: int = 5, columns=CODED_COLUMNS)
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_value_frequencies(Landing(spark, data_dir).current_lines())
+    return build_value_frequencies(Landing(spark, data_dir).current_lines(lineage=False))
 
 
 def defect_rules() -> dict[str, F.Column]:
@@ -174,4 +174,4 @@ def build_defect_profile(lines: DataFrame) -> DataFrame:
 
 
 def defect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_defect_profile(Landing(spark, data_dir).current_lines())
+    return build_defect_profile(Landing(spark, data_dir).current_lines(lineage=False))

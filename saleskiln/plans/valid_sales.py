@@ -79,8 +79,14 @@ def enrich(t: DataFrame) -> DataFrame:
 
 
 def build_silver(lines: DataFrame) -> DataFrame:
-    """Typed, repaired and enriched lines that pass every drop rule."""
-    return enrich(typed(lines).filter(keep_predicate())).select(*SILVER_COLUMNS)
+    """Typed, repaired and enriched lines that pass every drop rule.
+
+    ``_source_file`` is carried when the lines have it and NULL otherwise.
+    """
+    t = typed(lines)
+    if "_source_file" not in t.columns:
+        t = t.withColumn("_source_file", F.lit(None).cast("string"))
+    return enrich(t.filter(keep_predicate())).select(*SILVER_COLUMNS)
 
 
 def build_fact(silver: DataFrame) -> DataFrame:
@@ -148,12 +154,13 @@ def build_state_status_sales(fact: DataFrame, locations: DataFrame) -> DataFrame
 
 # Query functions: (spark, data_dir) -> DataFrame over the current file versions.
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_silver(Landing(spark, data_dir).current_lines())
+def silver(spark: SparkSession, data_dir: str, lineage: bool = False) -> DataFrame:
+    """Silver over the current files; ``lineage`` fills ``_source_file``."""
+    return build_silver(Landing(spark, data_dir).current_lines(lineage=lineage))
 
 
 def clean_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver(spark, data_dir)
+    return silver(spark, data_dir, lineage=True)
 
 
 def fact_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:

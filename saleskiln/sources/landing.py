@@ -53,9 +53,18 @@ class Landing:
     def current_files(self) -> DataFrame:
         return current_file_versions(self.files)
 
-    def current_lines(self) -> DataFrame:
-        """Lines of the newest version of each file name, repeats kept, with lineage."""
-        return with_file_lineage(self.lines, self.current_files())
+    def current_lines(self, lineage: bool = True) -> DataFrame:
+        """Lines of the newest version of each file name, repeats kept.
+
+        With ``lineage`` each line gets its file's name and times, which needs a join of
+        the lines with the files.  Without it the older versions' lines are removed by
+        an anti join against the superseded versions only: a file name rarely lands
+        twice, so that side is small, adaptive execution broadcasts it, and the lines
+        are filtered where they are read instead of being shuffled.
+        """
+        if lineage:
+            return with_file_lineage(self.lines, self.current_files())
+        return self.lines.join(superseded_file_ids(self.files), "file_id", "left_anti")
 
     def all_lines(self) -> DataFrame:
         """Lines of every landed file version, with lineage."""
@@ -79,6 +88,13 @@ def _pick_version(files: DataFrame, pick, order: list[str]) -> DataFrame:
                            for c in files.columns])
 
 
+def superseded_file_ids(files: DataFrame) -> DataFrame:
+    """File versions replaced by a newer version of the same name."""
+    versions = files.select("file_id", "file_name", "modified_at")
+    current = current_file_versions(versions).select("file_id")
+    return versions.select("file_id").join(current, "file_id", "left_anti")
+
+
 def with_file_lineage(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Attach the file's name, arrival and modification time to each line.
 

@@ -97,3 +97,8 @@ def assert_same_rows(df, con, sql):
     assert not missing and not extra, (
         f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
+
+
+@pytest.fixture(scope="session")
+def data_root_small() -> str:
+    return os.path.join(data_root(), "sf0.001")
