@@ -42,9 +42,9 @@ def shared_dir(spark: SparkSession) -> str:
     executor sees them and a lost executor never takes data with it.  The setting is
     read from the session; callers such as tests set it only where it is unset.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")

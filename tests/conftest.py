@@ -24,10 +24,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[8]", "saleskiln-tests", shuffle_partitions=8)
-    conf = s.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
+    if not (s.sparkContext.getCheckpointDir()
+            or s.sparkContext.getConf().get("spark.checkpoint.dir", None)):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="saleskiln-ckpt-"))
-        s.conf.set("spark.checkpoint.dir", s.sparkContext.getCheckpointDir())
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
