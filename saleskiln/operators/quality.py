@@ -52,3 +52,8 @@ def quarantine(df: DataFrame, rules: Mapping[str, Column], keep: list) -> DataFr
     """Rows failing at least one rule, with the names of every rule they fail."""
     out = df.select(*keep, failed_rule_names(rules).alias("failed_rules"))
     return out.filter(F.size("failed_rules") > 0)
+
+
+def require_not_null(c: str) -> Column:
+    """The column, failing the job with a clear message if any value is NULL."""
+    return F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL business key in {c}"))).otherwise(F.col(c))

@@ -75,13 +75,15 @@ def build_silver(lines: DataFrame) -> DataFrame:
 def build_customer_history(silver: DataFrame) -> DataFrame:
     hist = H.history(silver, ["customer_id"], "order_date", CUSTOMER_ATTRS)
     return hist.select(version_key("customer_id", H.START).alias("customer_key"),
-                       "customer_id", *CUSTOMER_ATTRS, H.START, H.END)
+                       Q.require_not_null("customer_id").alias("customer_id"),
+                       *CUSTOMER_ATTRS, H.START, H.END)
 
 
 def build_product_history(silver: DataFrame) -> DataFrame:
     hist = H.history(silver, ["product_id"], "order_date", ["product_category"])
     return hist.select(version_key("product_id", H.START).alias("product_key"),
-                       "product_id", "product_category", H.START, H.END)
+                       Q.require_not_null("product_id").alias("product_id"),
+                       "product_category", H.START, H.END)
 
 
 def build_date_dimension(silver: DataFrame) -> DataFrame:
