@@ -84,3 +84,15 @@ def test_tracked_history_takes_latest_untracked_value(spark):
     got = sorted((tuple(r) for r in H.history(df, ["key"], "seq", ["t", "u"], track=["t"]).collect()),
                  key=repr)
     assert got == [("k", "a", "u2", 1, 3), ("k", "b", "u4", 3, None)]
+
+
+def test_number_rows_is_gap_free_in_global_order(spark):
+    from saleskiln.operators.numbering import number_rows
+    # made-up pairs with repeats of the ordering columns' prefixes and NULLs
+    rows = [(f"s{i % 7}", None if i % 11 == 0 else f"c{i}") for i in range(500)]
+    df = spark.createDataFrame(rows, "state string, city string").distinct()
+    got = [tuple(r) for r in number_rows(df, ["state", "city"], "n", partitions=7)
+           .orderBy("n").select("n", "state", "city").collect()]
+    expected = sorted({(s, c) for s, c in rows}, key=lambda x: (x[0], "" if x[1] is None else "\x01" + x[1]))
+    assert [g[0] for g in got] == list(range(1, len(expected) + 1))
+    assert [(g[1], g[2]) for g in got] == expected
