@@ -35,11 +35,6 @@ def band(c, edges: list[tuple[int, str]], top: str, unknown: str = "Unknown") ->
     return expr.otherwise(F.lit(top))
 
 
-def in_range(c, lo, hi) -> Column:
-    """Inclusive range test; NULL stays NULL so it fails a filter."""
-    return _col(c).between(lo, hi)
-
-
 def md5_key(*parts) -> Column:
     """Lower-case hex MD5 of the parts joined with '|' (NULL parts skipped)."""
     return F.md5(F.concat_ws("|", *[_col(p) for p in parts]))

@@ -58,7 +58,3 @@ def parse_date(c) -> Column:
 def blank_to_null(c) -> Column:
     t = trimmed(c)
     return F.when(t != F.lit(""), t)
-
-
-def title_case(c) -> Column:
-    return F.initcap(F.lower(_col(c)))

@@ -102,17 +102,6 @@ def _drop_unchanged(df: DataFrame, part: list[str], sequence: str, state: Column
             .drop("_p", "_bucket"))
 
 
-def first_seen(df: DataFrame, keys: Sequence[str], sequence: str,
-               attrs: dict[str, Column] | None = None,
-               start: str = START, end: str = END) -> DataFrame:
-    """History of a key whose stored columns are fixed by the key: one open version
-    starting at the key's least sequence value."""
-    out = df.groupBy(*keys).agg(F.min(sequence).alias(start))
-    for name, expr in (attrs or {}).items():
-        out = out.withColumn(name, expr)
-    return out.withColumn(end, F.lit(None).cast(out.schema[start].dataType))
-
-
 def current_rows(hist: DataFrame, end: str = END) -> DataFrame:
     return hist.filter(F.col(end).isNull())
 

@@ -29,12 +29,6 @@ def build_session(master: str = "local[*]", app: str = "saleskiln",
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime settings the jobs depend on to an existing session."""
-    for key, value in JOB_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
