@@ -34,3 +34,27 @@ def staged(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_table(df: DataFrame, path: str, layer: str, name: str, comment: str | None = None,
+                  properties: dict[str, str] | None = None,
+                  cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` at ``path`` and register it as ``layer.name`` in the session catalog.
+
+    The layer is a database (bronze, silver, gold); the table is external, so dropping
+    it from the catalog keeps the files.  ``comment`` and ``properties`` are stored as
+    table properties, for example ``{"quality": "gold"}``.
+    """
+    spark = df.sparkSession
+    written = write_table(df, path, cluster_by)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet",
+                              description=comment or "")
+    props = dict(properties or {})
+    if comment:
+        props["comment"] = comment
+    if props:
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET TBLPROPERTIES ({pairs})")
+    return written
