@@ -160,3 +160,14 @@ def hash_history(df: DataFrame, keys: Sequence[str], attrs: Sequence[str], ts: s
                           .otherwise(F.col("_next_ts")))
     return out.select(*keys, *attrs, F.col(ts).alias(start), end,
                       F.col(end).isNull().alias("is_current"))
+
+
+def current_values(df: DataFrame, keys: Sequence[str], sequence: str,
+                   stored: Sequence[str]) -> DataFrame:
+    """The stored columns of each key's open version, without building the history.
+
+    The open version of ``history(df, keys, sequence, stored)`` holds the values of the
+    key's last row in sequence order (ties broken by the greatest stored columns), so one
+    grouped maximum gives them; it combines map-side like ``latest_per_key``.
+    """
+    return latest_per_key(df, keys, [sequence, *stored]).select(*keys, *stored)

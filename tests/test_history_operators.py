@@ -96,3 +96,16 @@ def test_number_rows_is_gap_free_in_global_order(spark):
     expected = sorted({(s, c) for s, c in rows}, key=lambda x: (x[0], "" if x[1] is None else "\x01" + x[1]))
     assert [g[0] for g in got] == list(range(1, len(expected) + 1))
     assert [(g[1], g[2]) for g in got] == expected
+
+
+def test_current_values_equal_open_versions(spark, odd):
+    hist_cols = ["product_category", "_ingested_at", "_source_file"]
+    s = strict.silver(spark, odd)
+    full = H.current_rows(H.history(s, ["product_id"], "_sequence_timestamp", hist_cols))
+    same(full.select("product_id", *hist_cols),
+         H.current_values(s, ["product_id"], "_sequence_timestamp", hist_cols))
+    # made-up rows with ties on the sequence and NULL values
+    rows = [("k", 1, "a"), ("k", 2, None), ("k", 2, "b"), ("j", 1, None), ("j", 1, None)]
+    df = spark.createDataFrame(rows, "key string, seq int, v string")
+    same(H.current_rows(H.history(df, ["key"], "seq", ["v"])).select("key", "v"),
+         H.current_values(df, ["key"], "seq", ["v"]))
