@@ -72,7 +72,7 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_orphan_facts(silver: DataFrame) -> DataFrame:
     fact = V.build_fact(silver)
-    current_locations = H.current_rows(V.build_location_history(silver))
+    current_locations = V.current_locations(silver)
     checks = [
         ("customer", A.orphan_count(fact, "customer_id", V.build_customer_latest(silver))),
         ("product", A.orphan_count(fact, "product_id", V.build_product_latest(silver))),

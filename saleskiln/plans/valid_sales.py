@@ -123,6 +123,13 @@ def build_location_history(silver: DataFrame) -> DataFrame:
     return hist.select("location_id", "city", "state", H.START, H.END)
 
 
+def current_locations(silver: DataFrame) -> DataFrame:
+    """Values of each location's open version, computed without the history."""
+    located = (silver.filter(F.col("city").isNotNull() & F.col("state").isNotNull())
+               .withColumn("location_id", md5_key("city", "state")))
+    return H.current_values(located, ["location_id"], "order_date", ["city", "state"])
+
+
 def build_category_history(silver: DataFrame) -> DataFrame:
     cats = silver.filter(F.col("product_category").isNotNull())
     hist = H.history(cats, ["product_category"], "order_date", [])
@@ -141,8 +148,13 @@ def build_category_month_sales(fact: DataFrame) -> DataFrame:
 
 
 def build_state_status_sales(fact: DataFrame, locations: DataFrame) -> DataFrame:
-    """Sales by the current location version's state and order status."""
-    current = H.current_rows(locations).select("location_id", "state")
+    """Sales by the current location version's state and order status.
+
+    ``locations`` is the location history or its current values.
+    """
+    if H.END in locations.columns:
+        locations = H.current_rows(locations)
+    current = locations.select("location_id", "state")
     joined = fact.drop("state").join(current, "location_id", "inner")
     return (joined.groupBy("state", "order_status")
             .agg(F.count(F.lit(1)).alias("order_count"),
@@ -173,7 +185,7 @@ def category_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_status_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     s = silver(spark, data_dir)
-    return build_state_status_sales(build_fact(s), build_location_history(s))
+    return build_state_status_sales(build_fact(s), current_locations(s))
 
 
 def customer_latest(spark: SparkSession, data_dir: str) -> DataFrame:
