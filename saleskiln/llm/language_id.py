@@ -127,8 +127,8 @@ class Models:
         return bits, sizes
 
 
-def _smoothed(columns: list[np.ndarray], counts: np.ndarray, alphabet: int):
-    """Interpolated Kneser-Ney over one language's four-character counts.
+def kneser_ney(columns: list[np.ndarray], counts: np.ndarray, alphabet: int):
+    """Interpolated Kneser-Ney over counts of character sequences, given as columns.
 
     Returns a function from character columns to the probability of the last one, and one
     to the weight that the context before it leaves to the next shorter context.
@@ -192,7 +192,7 @@ def _fit(counts: pa.Table) -> Models:
     low = (1 << CHAR_BITS) - 1
     columns = [head >> CHAR_BITS, head & low, tail >> CHAR_BITS, tail & low]
     alphabet = len(np.unique(columns[-1])) + 1
-    fitted = [_smoothed([c[lang == name] for c in columns], n[lang == name], alphabet) for name in languages]
+    fitted = [kneser_ney([c[lang == name] for c in columns], n[lang == name], alphabet) for name in languages]
     grams, contexts = [], []
     for order in range(1, ORDER + 1):
         last = columns[-order:]
