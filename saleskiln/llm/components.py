@@ -1,4 +1,4 @@
-"""Connected components of a graph held as a table of links."""
+"""Joins against tables of ids, and connected components of a graph held as a table of links."""
 
 from __future__ import annotations
 
@@ -9,6 +9,17 @@ from saleskiln.session import new_run_dir
 from saleskiln.sources.tables import staged
 
 
+BROADCAST_ROWS = 500_000     # rows of a few numbers each, some 30 MB in memory
+
+
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """Mark a written table of ids for broadcast if its row count is low enough.
+
+    A larger one is joined by shuffling both sides.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node, as (node, root).
 
