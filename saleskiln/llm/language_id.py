@@ -19,7 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleskiln.llm.components import broadcast_if_small
 from saleskiln.llm.ragged import codepoints, gather, row_slices, utf8
+from saleskiln.session import new_run_dir
+from saleskiln.sources.tables import staged
 
 ORDER = 4
 SAMPLE_DOCS = 1500           # labelled documents used for each language, on average
@@ -28,6 +31,7 @@ LONG_TEXT = 200              # characters from which a text's cross-entropy is s
 LIMIT_MARGIN = 0.8           # bits a character above the highest calibration text
 EVIDENCE = 40                # characters that the confidence counts at most
 UNKNOWN = "und"
+SLICE_BYTES = 1_000_000      # text scored at once; each character takes some 100 bytes then
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CHAR_BITS = 21
 _FOLD: list[np.ndarray] = []
@@ -169,7 +173,7 @@ def kneser_ney(columns: list[np.ndarray], counts: np.ndarray, alphabet: int):
 def _gram_counts(sample: DataFrame) -> DataFrame:
     """Counts of four-character sequences of each language, as (lang, head, tail, n)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in row_slices(batches, "text"):
+        for part in row_slices(batches, "text", SLICE_BYTES):
             langs = part.column("lang").dictionary_encode()
             chars, offsets = letters(part.column("text"))
             at = positions(offsets)
@@ -215,9 +219,9 @@ def fit_models(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Models |
     The sample takes documents by a hash of their id, so it is the same on every run.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = usable.groupBy("lang").agg(F.count("*").alias("docs"))
+    sizes = broadcast_if_small(staged(usable.groupBy("lang").agg(F.count("*").alias("docs")),
+                                      new_run_dir(labelled.sparkSession, "languages")))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("docs") < F.lit(sample_docs * float(1 << 30))
-    # one row per language, checked by adaptive execution before it is broadcast
     sample = usable.join(sizes, "lang").where(draw)
     held = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_SHARE)) == 0
     counts = _gram_counts(sample.where(~held)).toArrow()
@@ -255,7 +259,7 @@ def identify(docs: DataFrame, models: Models | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for part in row_slices(batches, "text"):
+        for part in row_slices(batches, "text", SLICE_BYTES):
             n = part.num_rows
             name, score, entropy = np.full(n, UNKNOWN, object), np.zeros(n), np.zeros(n)
             accepted, size = np.zeros(n, bool), np.zeros(n, np.int64)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
