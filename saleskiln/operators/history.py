@@ -150,9 +150,11 @@ def hash_history(df: DataFrame, keys: Sequence[str], attrs: Sequence[str], ts: s
         "_first_opens", F.col("_before").isNull() | (F.col("_first_h") != F.col("_before")))
     per_bucket = per_bucket.withColumn(
         "_opens", F.col("_first_opens") | (F.col("_inner") > 0))
+    # latest first, so that the frame grows row by row instead of being read anew for each
+    later = Window.partitionBy(*keys).orderBy(F.col(ts).desc_nulls_last())
     per_bucket = per_bucket.withColumn(
         "_next_ts", F.min(F.when(F.col("_opens"), F.col(ts))).over(
-            by_bucket.rowsBetween(1, Window.unboundedFollowing)))
+            later.rowsBetween(Window.unboundedPreceding, -1)))
 
     j = changed.join(per_bucket.select(*keys, ts, "_first_opens", "_next_ts"), keys + [ts])
     kept = j.filter((F.col("_pos") > 1) | F.col("_first_opens"))

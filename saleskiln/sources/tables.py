@@ -9,9 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
+def is_missing_table(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written at its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def write_table(df: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the written table.
 
