@@ -8,8 +8,8 @@ lands whole in one task:
 * ``history`` first reduces the input to one row per key and sequence value with the
   same partial aggregation.  For date sequences a key then has at most one row per
   calendar day, however many lines it has, and only that reduced set is sorted per key.
-  For nearly unique sequences ``presplit`` adds a pass that drops unchanged rows inside
-  smaller (key, bucket) partitions before the per-key pass.
+  For nearly unique sequences ``slices`` cuts each key's rows into time slices that are
+  sorted on their own and joined up through one summary row each.
 
 Struct ordering compares fields left to right with NULL smallest, so the maximum picks
 the greatest value with NULL last, which is the tie rule all histories use.
@@ -39,7 +39,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def history(df: DataFrame, keys: Sequence[str], sequence: str, stored: Sequence[str],
-            track: Sequence[str] | None = None, presplit: Column | None = None,
+            track: Sequence[str] | None = None, slices: Column | None = None,
             start: str = START, end: str = END) -> DataFrame:
     """Type-2 history: a version opens at a key's first row and wherever a tracked
     column differs from the previous row in sequence order (NULL equals NULL).
@@ -48,6 +48,9 @@ def history(df: DataFrame, keys: Sequence[str], sequence: str, stored: Sequence[
     columns, NULL last.  Equal consecutive rows merge; untracked stored columns take
     their value from the version's latest row.  ``start`` is the version's first
     sequence value, ``end`` the next version's start, NULL for the open version.
+
+    ``slices`` is an expression that never falls as ``sequence`` rises, such as its
+    minute; with it every stored column must be tracked and ``sequence`` not NULL.
     """
     keys = list(keys)
     stored = list(stored)
@@ -59,9 +62,11 @@ def history(df: DataFrame, keys: Sequence[str], sequence: str, stored: Sequence[
                              *[F.col("_v")[c].alias(c) for c in tracked + untracked])
     state = F.struct(*tracked) if tracked else F.lit(True)
 
-    if presplit is not None:
-        per_seq = _drop_unchanged(per_seq, keys + ["_bucket"], sequence, state,
-                                  bucket=presplit)
+    if slices is not None:
+        if untracked:
+            raise ValueError(f"slices need every stored column tracked, but {untracked} are not")
+        versions = _sliced_versions(per_seq.withColumn("_slice", slices), keys, sequence, state, end)
+        return versions.select(*keys, *stored, F.col(sequence).alias(start), end)
 
     by_key = Window.partitionBy(*keys).orderBy(sequence)
     marked = per_seq.withColumn("_prev", F.lag(state).over(by_key))
@@ -87,19 +92,37 @@ def history(df: DataFrame, keys: Sequence[str], sequence: str, stored: Sequence[
     return out.select(*keys, *[cols[c].alias(c) for c in stored], start, end)
 
 
-def _drop_unchanged(df: DataFrame, part: list[str], sequence: str, state: Column,
-                    bucket: Column) -> DataFrame:
-    """Keep only rows whose state differs from the previous row of the same bucket.
+def _sliced_versions(rows: DataFrame, keys: list[str], sequence: str, state: Column, end: str) -> DataFrame:
+    """Rows that open a version, with its end, found slice by slice.
 
-    The first row of every bucket stays, so the per-key pass that follows sees every
-    possible version start and gives the same history as one pass over all rows.
+    Inside a slice a row is compared with the one before it.  A slice's first row is
+    compared with the last row of the key's previous slice, and its last version ends
+    where a later slice first opens one; both are read from one summary row per slice.
     """
-    b = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(*part).orderBy(sequence)
-    prev = F.lag(state).over(w)
-    return (b.withColumn("_p", prev)
-            .filter(F.col("_p").isNull() | ~state.eqNullSafe(F.col("_p")))
-            .drop("_p", "_bucket"))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(sequence)
+    rows = rows.withColumn("_state", state).withColumn("_prev", F.lag("_state").over(in_slice))
+    first = F.col("_prev").isNull()
+    changed = ~first & ~F.col("_state").eqNullSafe(F.col("_prev"))
+
+    summary = rows.groupBy(*keys, "_slice").agg(
+        F.min(sequence).alias("_first"), F.min(F.when(changed, F.col(sequence))).alias("_inner"),
+        F.min_by("_state", sequence).alias("_first_state"), F.max_by("_state", sequence).alias("_last_state"))
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    # latest first, so that the frame grows row by row instead of being read anew for each
+    later = Window.partitionBy(*keys).orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.lag("_last_state").over(by_slice)
+    summary = (summary.withColumn("_first_opens", before.isNull() | ~F.col("_first_state").eqNullSafe(before))
+               .withColumn("_opening", F.when(F.col("_first_opens"), F.col("_first")).otherwise(F.col("_inner")))
+               .withColumn("_next", F.min("_opening").over(later))
+               .select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_slice").alias("_of_slice"),
+                       "_first_opens", "_next"))
+
+    same = F.col("_slice") == F.col("_of_slice")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    opening = rows.filter(first | changed).withColumn("_follower", F.lead(sequence).over(in_slice))
+    return (opening.join(summary, same).filter(F.col("_prev").isNotNull() | F.col("_first_opens"))
+            .withColumn(end, F.coalesce("_follower", "_next")))
 
 
 def current_rows(hist: DataFrame, end: str = END) -> DataFrame:

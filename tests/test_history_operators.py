@@ -55,12 +55,26 @@ def test_hash_history_on_landed_rows(spark, odd):
                             ["transaction_id"]))
 
 
-def test_presplit_history_equals_one_pass(spark, odd):
-    silver = strict.silver(spark, odd)
-    stored = ["customer_age", "gender", "_ingested_at", "_source_file"]
-    fast = H.history(silver, ["customer_id"], "_sequence_timestamp", stored,
-                     presplit=F.to_date("_sequence_timestamp"))
-    same(fast, naive_history(silver, ["customer_id"], "_sequence_timestamp", stored))
+def test_sliced_history_equals_one_pass(spark, odd):
+    silver = strict.silver(spark, odd).cache()
+    for key, stored, unit in [("customer_id", ["customer_age", "gender", "_ingested_at", "_source_file"], "minute"),
+                              ("payment_type", ["_ingested_at", "_source_file"], "minute"),
+                              ("order_status", ["gender"], "year")]:
+        fast = H.history(silver, [key], "_sequence_timestamp", stored,
+                         slices=F.date_trunc(unit, "_sequence_timestamp"))
+        same(fast, naive_history(silver, [key], "_sequence_timestamp", stored))
+    silver.unpersist()
+
+
+def test_sliced_history_joins_slices(spark):
+    # made-up change events in slices of ten: equal across slices, changes at and inside edges, NULLs
+    rows = [("k", 1, "a"), ("k", 9, "a"), ("k", 10, "a"), ("k", 15, "b"), ("k", 20, "b"), ("k", 31, "b"),
+            ("k", 40, "a"), ("k", 41, None), ("k", 55, None), (None, 3, "a"), (None, 12, "a"), (None, 25, "c")]
+    df = spark.createDataFrame(rows, "key string, seq int, value string")
+    got = H.history(df, ["key"], "seq", ["value"], slices=F.floor(F.col("seq") / 10))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([
+        ("k", "a", 1, 15), ("k", "b", 15, 40), ("k", "a", 40, 41), ("k", None, 41, None),
+        (None, "a", 3, 25), (None, "c", 25, None)], key=repr)
 
 
 def test_history_change_and_revert_and_late_rows(spark):
