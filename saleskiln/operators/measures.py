@@ -7,7 +7,7 @@ rounding boundary is never rounded twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,11 @@ def mean_half_up(c, scale: int, as_type: str | None = None) -> Column:
     return out.cast(as_type) if as_type else out
 
 
+def total(parts: DataFrame, name: str) -> Column:
+    """Sum of the partial sums ``parts`` holds in column ``name``, in that column's own type."""
+    return F.sum(name).cast(parts.schema[name].dataType).alias(name)
+
+
 def count_equal(c, value: str) -> Column:
     return F.count_if(_col(c) == F.lit(value))
 

@@ -10,10 +10,6 @@ from saleskiln.operators import quality as Q
 from saleskiln.plans import valid_sales as V
 from saleskiln.sources.landing import Landing
 
-# Raw text fields kept on a quarantined line.
-QUARANTINE_FIELDS = ["transaction_id", "order_date", "customer_id", "product_id",
-                     "quantity", "unit_price"]
-
 # Coded text columns whose raw spellings are profiled.
 CODED_COLUMNS = ["gender", "product_category", "city", "state", "payment_type", "order_status"]
 
@@ -40,16 +36,8 @@ def warn_rules() -> dict[str, F.Column]:
     return rules
 
 
-def build_quarantine(lines: DataFrame) -> DataFrame:
-    """Lines the default rules drop, raw text kept, with every rule each one fails."""
-    carry = [F.col(f).alias(f"_raw_{f}") for f in QUARANTINE_FIELDS]
-    typed = V.typed(lines, carry=carry)
-    keep = [F.col(f"_raw_{f}").alias(f) for f in QUARANTINE_FIELDS] + ["file_id"]
-    return Q.quarantine(typed, V.rule_predicates(), keep)
-
-
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_quarantine(Landing(spark, data_dir).current_lines(lineage=False))
+    return V.build_quarantine(Landing(spark, data_dir).current_lines(lineage=False))
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from saleskiln.functions.codes import band, gender_case_sensitive, md5_key
 from saleskiln.operators import history as H
-from saleskiln.operators.measures import mean_half_up
+from saleskiln.operators.measures import mean_half_up, total
+from saleskiln.operators.quality import quarantine
 from saleskiln.plans.typed import typed_lines
 from saleskiln.session import new_run_dir
 from saleskiln.sources.landing import Landing
@@ -25,6 +26,10 @@ DISCOUNT = (6, 2)
 # Age bands of the default profile: (exclusive upper bound, label).
 AGE_BANDS = [(18, "<18"), (30, "18-29"), (45, "30-44"), (60, "45-59")]
 
+# Raw text fields kept on a quarantined line.
+QUARANTINE_FIELDS = ["transaction_id", "order_date", "customer_id", "product_id",
+                     "quantity", "unit_price"]
+
 # Names of the drop rules, in the order they are reported.
 RULES = ["valid_transaction", "valid_order_date", "positive_quantity", "positive_price"]
 
@@ -89,6 +94,13 @@ def build_silver(lines: DataFrame) -> DataFrame:
     return enrich(t.filter(keep_predicate())).select(*SILVER_COLUMNS)
 
 
+def build_quarantine(lines: DataFrame) -> DataFrame:
+    """Lines the drop rules reject, raw text kept, with every rule each one fails."""
+    carry = [F.col(f).alias(f"_raw_{f}") for f in QUARANTINE_FIELDS]
+    keep = [F.col(f"_raw_{f}").alias(f) for f in QUARANTINE_FIELDS] + ["file_id"]
+    return quarantine(typed(lines, carry=carry), rule_predicates(), keep)
+
+
 def build_fact(silver: DataFrame) -> DataFrame:
     """Line-grain fact: every silver row with the hashed location id."""
     return silver.select(
@@ -150,18 +162,21 @@ def build_category_month_sales(fact: DataFrame) -> DataFrame:
 def build_state_status_sales(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Sales by the current location version's state and order status.
 
-    ``locations`` is the location history or its current values.
+    ``locations`` is the location history or its current values.  The fact meets it
+    reduced to one row per location, status and customer.
     """
     if H.END in locations.columns:
         locations = H.current_rows(locations)
     current = locations.select("location_id", "state")
-    joined = fact.drop("state").join(current, "location_id", "inner")
-    return (joined.groupBy("state", "order_status")
-            .agg(F.count(F.lit(1)).alias("order_count"),
-                 F.sum("quantity").cast("bigint").alias("total_units"),
-                 F.sum("net_amount").cast("decimal(24,2)").alias("total_net"),
-                 mean_half_up("net_amount", 2, "decimal(15,2)").alias("avg_order_value"),
-                 F.count_distinct("customer_id").alias("distinct_customers")))
+    parts = fact.groupBy("location_id", "order_status", "customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("quantity").cast("bigint").alias("total_units"),
+        F.sum("net_amount").cast("decimal(24,2)").alias("total_net"), F.count("net_amount").alias("_priced"))
+    out = parts.join(current, "location_id").groupBy("state", "order_status").agg(
+        *[total(parts, c) for c in ("order_count", "total_units", "total_net", "_priced")],
+        F.count_distinct("customer_id").alias("distinct_customers"))
+    mean = F.round(F.col("total_net") / F.nullif(F.col("_priced"), F.lit(0)).cast("decimal(20,0)"), 2)
+    return out.select("state", "order_status", "order_count", "total_units", "total_net",
+                      mean.cast("decimal(15,2)").alias("avg_order_value"), "distinct_customers")
 
 
 # Query functions: (spark, data_dir) -> DataFrame over the current file versions.
@@ -207,7 +222,7 @@ def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Full refresh of every default-profile table into ``out_dir``.
 
-    Bronze is the current lines with their file lineage; silver, the four dimensions,
+    Bronze is the current lines with their file lineage; silver, the rejected lines, the four dimensions,
     the fact (clustered by order date and category so readers skip files on either)
     and both aggregates are each written and read back before the tables built on
     them.  Returns the monthly category sales.  Rerunning on the same files rewrites
@@ -216,6 +231,7 @@ def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     bronze = write_table(Landing(spark, data_dir).current_lines(), f"{out_dir}/bronze_sales_transactions")
     silver_t = write_table(build_silver(bronze), f"{out_dir}/silver_sales_transactions",
                            cluster_by=["order_date", "product_category"])
+    write_table(build_quarantine(bronze), f"{out_dir}/quarantine_sales_transactions")
     write_table(build_customer_latest(silver_t), f"{out_dir}/dim_customer")
     write_table(build_product_latest(silver_t), f"{out_dir}/dim_product")
     locations = write_table(build_location_history(silver_t), f"{out_dir}/dim_location")
