@@ -28,6 +28,12 @@ def total(parts: DataFrame, name: str) -> Column:
     return F.sum(name).cast(parts.schema[name].dataType).alias(name)
 
 
+def mean_of_total(sums: str, count: str, scale: int, as_type: str) -> Column:
+    """Mean from a column of sums and one of counts, rounded half up; NULL without values."""
+    mean = F.col(sums) / F.nullif(F.col(count), F.lit(0)).cast("decimal(20,0)")
+    return F.round(mean, scale).cast(as_type)
+
+
 def count_equal(c, value: str) -> Column:
     return F.count_if(_col(c) == F.lit(value))
 

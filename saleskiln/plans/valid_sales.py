@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saleskiln.functions.codes import band, gender_case_sensitive, md5_key
 from saleskiln.operators import history as H
-from saleskiln.operators.measures import mean_half_up, total
+from saleskiln.operators.measures import mean_of_total, total
 from saleskiln.operators.quality import quarantine
 from saleskiln.plans.typed import typed_lines
 from saleskiln.session import new_run_dir
@@ -148,35 +148,54 @@ def build_category_history(silver: DataFrame) -> DataFrame:
     return hist.select("product_category", H.START, H.END)
 
 
+def category_month_parts(fact: DataFrame) -> DataFrame:
+    """Partial sums per category, month and customer; parts of different lines add up."""
+    return fact.groupBy("product_category", "order_year", "order_month", "customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("quantity").cast("bigint").alias("total_units"),
+        F.sum("gross_amount").cast("decimal(24,2)").alias("total_gross"),
+        F.sum("net_amount").cast("decimal(24,2)").alias("total_net"), F.count("net_amount").alias("_priced"),
+        F.sum("discount_pct_clean").cast("decimal(24,2)").alias("_discount"))
+
+
+def category_month_totals(parts: DataFrame) -> DataFrame:
+    out = parts.groupBy("product_category", "order_year", "order_month").agg(
+        *[total(parts, c) for c in ("order_count", "total_units", "total_gross", "total_net", "_priced", "_discount")],
+        F.count_distinct("customer_id").alias("distinct_customers"))
+    return out.select(
+        "product_category", "order_year", "order_month", "order_count", "total_units", "total_gross", "total_net",
+        mean_of_total("_discount", "order_count", 2, "decimal(7,2)").alias("avg_discount_pct"),
+        mean_of_total("total_net", "_priced", 2, "decimal(15,2)").alias("avg_order_value"), "distinct_customers")
+
+
 def build_category_month_sales(fact: DataFrame) -> DataFrame:
-    return (fact.groupBy("product_category", "order_year", "order_month")
-            .agg(F.count(F.lit(1)).alias("order_count"),
-                 F.sum("quantity").cast("bigint").alias("total_units"),
-                 F.sum("gross_amount").cast("decimal(24,2)").alias("total_gross"),
-                 F.sum("net_amount").cast("decimal(24,2)").alias("total_net"),
-                 mean_half_up("discount_pct_clean", 2, "decimal(7,2)").alias("avg_discount_pct"),
-                 mean_half_up("net_amount", 2, "decimal(15,2)").alias("avg_order_value"),
-                 F.count_distinct("customer_id").alias("distinct_customers")))
+    return category_month_totals(category_month_parts(fact))
 
 
-def build_state_status_sales(fact: DataFrame, locations: DataFrame) -> DataFrame:
+def state_status_parts(fact: DataFrame) -> DataFrame:
+    """Partial sums per location, status and customer; parts of different lines add up."""
+    return fact.groupBy("location_id", "order_status", "customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("quantity").cast("bigint").alias("total_units"),
+        F.sum("net_amount").cast("decimal(24,2)").alias("total_net"), F.count("net_amount").alias("_priced"))
+
+
+def state_status_totals(parts: DataFrame, locations: DataFrame) -> DataFrame:
     """Sales by the current location version's state and order status.
 
-    ``locations`` is the location history or its current values.  The fact meets it
-    reduced to one row per location, status and customer.
+    ``locations`` is the location history or its current values.
     """
     if H.END in locations.columns:
         locations = H.current_rows(locations)
-    current = locations.select("location_id", "state")
-    parts = fact.groupBy("location_id", "order_status", "customer_id").agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("quantity").cast("bigint").alias("total_units"),
-        F.sum("net_amount").cast("decimal(24,2)").alias("total_net"), F.count("net_amount").alias("_priced"))
-    out = parts.join(current, "location_id").groupBy("state", "order_status").agg(
+    out = parts.join(locations.select("location_id", "state"), "location_id").groupBy("state", "order_status").agg(
         *[total(parts, c) for c in ("order_count", "total_units", "total_net", "_priced")],
         F.count_distinct("customer_id").alias("distinct_customers"))
-    mean = F.round(F.col("total_net") / F.nullif(F.col("_priced"), F.lit(0)).cast("decimal(20,0)"), 2)
     return out.select("state", "order_status", "order_count", "total_units", "total_net",
-                      mean.cast("decimal(15,2)").alias("avg_order_value"), "distinct_customers")
+                      mean_of_total("total_net", "_priced", 2, "decimal(15,2)").alias("avg_order_value"),
+                      "distinct_customers")
+
+
+def build_state_status_sales(fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """The fact meets the locations reduced to one row per location, status and customer."""
+    return state_status_totals(state_status_parts(fact), locations)
 
 
 # Query functions: (spark, data_dir) -> DataFrame over the current file versions.

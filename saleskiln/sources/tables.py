@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def is_missing_table(error: AnalysisException) -> bool:
@@ -64,3 +64,14 @@ def publish_table(df: DataFrame, path: str, layer: str, name: str, comment: str
         pairs = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
         spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET TBLPROPERTIES ({pairs})")
     return written
+
+
+def publish_view(spark: SparkSession, paths: Sequence[str], layer: str, name: str, comment: str) -> None:
+    """Make ``layer.name`` show the Parquet folders ``paths`` as one table.
+
+    The view is replaced in one step, so a reader gets either the old folders or the new.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+    text = comment.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` COMMENT '{text}' AS {rows}")
