@@ -1,8 +1,9 @@
 """Score texts with a byte n-gram model learned from the corpus, beside a word-count baseline.
 
 The model spells words: each byte depends on those before it within the word, and a space
-ends a word.  Its n-gram counts cover every training text; the trie made of them has a size
-set by the alphabet, not by the number of documents.  A word's probability mixes its spelling
+ends a word.  Its n-gram counts cover every training text.  UTF-8 in lower case has at most 4.4
+million different runs of three bytes, so the trie made of them, and what the driver gathers to
+build it, stay below 100 MB however large the corpus.  A word's probability mixes its spelling
 with its share of all training words.  As in the baseline, a word that training never saw is
 one event, "unknown": its probability is what spelling leaves beside the known words.
 
@@ -29,7 +30,7 @@ from saleskiln.llm.ragged import LOWER, distinct, gather, row_slices, span_hashe
 from saleskiln.session import new_run_dir
 from saleskiln.sources.tables import staged
 
-ORDER = 5
+ORDER = 3                    # bytes in an n-gram; four would allow 540 million n-grams
 SPELLING_SHARE = 0.2         # of a word's probability that comes from its spelling
 BUCKET_BYTES = 32 << 20      # text whose words one task counts
 SPACE, END = 32, 10          # what ends a word, and what ends a text
