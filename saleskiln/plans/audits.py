@@ -47,16 +47,16 @@ def build_table_row_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = _checkpointed(Landing(spark, data_dir).current_lines(lineage=False))
+    bronze = Landing(spark, data_dir).current_lines(lineage=False)
     silver = _checkpointed(V.build_silver(bronze))
     return build_table_row_counts(bronze, silver)
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against distinct keys of each keyed table; only the line fact may repeat."""
-    lines = _checkpointed(Landing(spark, data_dir).current_lines(lineage=False))
-    valid = V.build_silver(lines)
-    customers = K.build_customer_history(K.build_silver(lines))
+    lines = Landing(spark, data_dir).current_lines(lineage=False)
+    valid = _checkpointed(V.build_silver(lines))
+    customers = _checkpointed(K.build_customer_history(K.build_silver(lines)))
     checks = [
         ("customer_latest", V.build_customer_latest(valid), ["customer_id"]),
         ("product_latest", V.build_product_latest(valid), ["product_id"]),
@@ -111,9 +111,9 @@ def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail the published data against fixed quality limits."""
-    lines = _checkpointed(Landing(spark, data_dir).current_lines(lineage=False))
+    lines = Landing(spark, data_dir).current_lines(lineage=False)
     silver = _checkpointed(V.build_silver(lines))
-    ka = K.build_silver(lines)
+    ka = _checkpointed(K.build_silver(lines))
     silver_stats = silver.agg(
         F.count(F.lit(1)).cast("double").alias("silver_rows_positive"),
         (F.count_if(F.col("customer_id").isNull() | F.col("product_id").isNull()) * 100.0
