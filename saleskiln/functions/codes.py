@@ -41,14 +41,16 @@ def md5_key(*parts) -> Column:
 
 
 def version_key(key, start) -> Column:
-    """A BIGINT surrogate key for one history version: 60 bits of MD5 of key and start.
+    """A BIGINT surrogate key for one history version: 63 bits of MD5 of key and start.
 
     Repeatable for the same key and start, needs no global sort, and the last eleven
     characters of the hashed text are always ``|yyyy-MM-dd``, so distinct (key, start)
     pairs hash distinct texts.
     """
     text = F.concat(_col(key), F.lit("|"), F.date_format(_col(start), "yyyy-MM-dd"))
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+    digest = F.md5(text)
+    high, last = (F.conv(F.substring(digest, at, n), 16, 10).cast("bigint") for at, n in ((1, 15), (16, 1)))
+    return F.shiftleft(high, 3).bitwiseOR(F.shiftright(last, 1))
 
 
 def date_key(c) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from saleskiln.functions.codes import date_key, gender_folded, version_key
 from saleskiln.operators import history as H
 from saleskiln.operators import quality as Q
+from saleskiln.operators.audit import key_counts
 from saleskiln.operators.numbering import number_rows
 from saleskiln.plans.typed import typed_lines
 from saleskiln.session import new_run_dir, shared_table
@@ -350,6 +351,13 @@ def customer_version_list(spark: SparkSession, data_dir: str, customer: str = "C
     return version_list(star(spark, data_dir, shared=False).customers, customer)
 
 
+def require_unique(history: DataFrame, key: str) -> DataFrame:
+    """The written ``history``; fails if two of its versions got the same surrogate key."""
+    if repeated := key_counts(history, [key]).first()["duplicate_rows"]:
+        raise ValueError(f"{repeated} versions share a {key} with another one")
+    return history
+
+
 def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Full refresh of every known-age table into ``out_dir``; returns customer metrics.
 
@@ -362,8 +370,8 @@ def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     write_table(Q.rule_metrics(typed(bronze), rules()), f"{out_dir}/silver_rule_counts")
     silver = write_table(build_silver(bronze), f"{out_dir}/silver_sales",
                          cluster_by=["order_date"])
-    customers = write_table(build_customer_history(silver), f"{out_dir}/dim_customers")
-    products = write_table(build_product_history(silver), f"{out_dir}/dim_products")
+    customers = require_unique(write_table(build_customer_history(silver), f"{out_dir}/dim_customers"), "customer_key")
+    products = require_unique(write_table(build_product_history(silver), f"{out_dir}/dim_products"), "product_key")
     dates = write_table(build_date_dimension(silver), f"{out_dir}/dim_dates")
     locations = write_table(build_location_numbering(silver), f"{out_dir}/dim_locations")
     fact = write_table(build_fact(silver, customers, products, dates, locations),

@@ -8,8 +8,8 @@ _DATE = "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}
 
 
 def _key(key: str, start: str) -> str:
-    """60-bit surrogate key: the first 15 hex digits of MD5 of key, '|' and start."""
-    return f"CAST(('0x' || substr(md5({key} || '|' || strftime({start}, '%Y-%m-%d')), 1, 15)) AS BIGINT)"
+    """63-bit surrogate key: the first 16 hex digits of MD5 of key, '|' and start, halved."""
+    return f"CAST(CAST(('0x' || substr(md5({key} || '|' || strftime({start}, '%Y-%m-%d')), 1, 16)) AS UBIGINT) // 2 AS BIGINT)"
 
 
 SILVER_SQL = CURRENT_LINES_SQL + """,

@@ -51,3 +51,10 @@ def test_ordered_outputs_keep_their_order(spark, sf001, duck):
     got = [tuple(r) for r in K.latest_daily_sales_top(spark, sf001).collect()]
     want = [tuple(r) for r in duck.execute(S.LATEST_DAILY_SALES_TOP_SQL).fetchall()]
     assert [g[:2] for g in got] == [w[:2] for w in want]
+
+
+def test_repeated_surrogate_keys_fail_the_refresh(spark):
+    keys = spark.createDataFrame([(1,), (2,), (2,)], "customer_key bigint")
+    assert K.require_unique(keys.distinct(), "customer_key").count() == 2
+    with pytest.raises(ValueError, match="1 versions share a customer_key"):
+        K.require_unique(keys, "customer_key")
