@@ -1,19 +1,25 @@
-"""Score texts with a byte n-gram model learned from the corpus, beside a word-count baseline.
-
-The model spells words: each byte depends on those before it within the word, and a space
-ends a word.  Its n-gram counts cover every training text.  UTF-8 in lower case has at most 4.4
-million different runs of three bytes, so the trie made of them, and what the driver gathers to
-build it, stay below 100 MB however large the corpus.  A word's probability mixes its spelling
-with its share of all training words.  As in the baseline, a word that training never saw is
-one event, "unknown": its probability is what spelling leaves beside the known words.
-
-Word counts grow with the corpus, so they never meet in one place: each task sends the
-distinct words of its texts, with the documents they stand in, to the word's bucket.  The
-bucket counts them and returns one sum for each document.
+"""Score texts with a model of words in context learned from the corpus, beside a word-count baseline.
+
+A word is scored after the two words before it.  The counts of all runs of one, two and three
+words in the training texts are mixed, the longer runs more the better their context is known.
+A text begins after the end of another, so first words have a context too.
+
+Below the contexts, a word's probability mixes its share of all training words with its spelling:
+each byte depends on those before it within the word, and a space ends a word.  UTF-8 in lower
+case has at most 4.4 million different runs of three bytes, so the trie made of them, and what
+the driver gathers to build it, stay below 100 MB however large the corpus.  As in the
+baseline, a word that training never saw is one event, "unknown": its probability is what
+spelling leaves beside the known words.
+
+Counts of words and runs grow with the corpus, so they never meet in one place: each task sends
+the distinct runs of its texts to the buckets of their hashes.  A bucket adds up the counts of
+all tasks and returns them.  The hash covers the whole run, not its context, so that the many
+runs after a frequent word are spread over all buckets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -25,14 +31,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleskiln.llm.language_id import kneser_ney
-from saleskiln.llm.ngram_trie import NgramTrie, build, smoothed_levels
-from saleskiln.llm.ragged import LOWER, distinct, gather, row_slices, span_hashes, utf8, word_spans
+from saleskiln.llm.ngram_trie import STEP, NgramTrie, build, smoothed_levels
+from saleskiln.llm.ragged import LOWER, distinct, gather, mix, row_slices, span_hashes, utf8, word_spans
 from saleskiln.session import new_run_dir
 from saleskiln.sources.tables import staged
 
 ORDER = 3                    # bytes in an n-gram; four would allow 540 million n-grams
 SPELLING_SHARE = 0.2         # of a word's probability that comes from its spelling
-BUCKET_BYTES = 32 << 20      # text whose words one task counts
+PRIORS = (300.0, 3.0)       # a context of one word, and of two, seen so often counts as much as the shorter one
+BUCKET_BYTES = 16 << 20      # text whose words one task counts
+SLICE_BYTES = 4_000_000      # text whose runs are sent together
+RUN_BITS = 52                # of a run's hash that are sent
 SPACE, END = 32, 10          # what ends a word, and what ends a text
 END_WORD = np.uint64(0x0E4D)
 NO_ID = -(2**63)
@@ -105,19 +114,76 @@ def train(texts: DataFrame, folder: str) -> tuple[str, int] | None:
     return f"{folder}/trie", int(counts[np.isin(codes & 255, (SPACE, END))].sum())
 
 
-PACKED = "bucket int, part bigint, kind int, words binary, spelled binary, reps binary, docs binary, learned binary, meta binary"
-SUMS = "part bigint, kind int, sums binary, score binary, known binary, meta binary, types bigint, spelled double"
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes as the largest needs, all highest bytes first, compressed."""
+    size = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, size - 1:: -1].T.tobytes()
+    return bytes([size]) + len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    size, n = data[0], int.from_bytes(data[1:9], "little")
+    out = np.zeros((n, 8), np.uint8)
+    out[:, size - 1:: -1] = np.frombuffer(pa.decompress(data[9:], n * size, "zstd", asbytes=True), np.uint8).reshape(size, n).T
+    return out.view("<u8").ravel()
+
+
+def _gaps(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Differences of mostly rising keys of so many bits, which are shorter than the keys."""
+    return np.diff(keys, prepend=np.uint64(0)) & np.uint64((1 << bits) - 1)
+
+
+def _keys(gaps: np.ndarray, bits: int) -> np.ndarray:
+    return np.cumsum(gaps, dtype=np.uint64) & np.uint64((1 << bits) - 1)
+
+
+def _runs(words: np.ndarray, tokens: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For two words and more: the hashes of the distinct runs, and the run that ends at each token.
+
+    ``words`` holds hashes of distinct words, among them the end of a text; ``tokens`` are
+    the words of some texts, each with its end.  Where a run would reach back beyond the end
+    before its text, there is none (-1).
+    """
+    own = run = words[tokens]
+    first = np.append(True, own[:-1] == END_WORD)
+    held, found = np.ones(len(tokens), bool), []
+    for length in range(2, len(PRIORS) + 2):
+        run = mix(np.append(END_WORD, run[:-1]) * np.uint64(2 * length + 1) + own)
+        if length > 2:
+            held = np.append(False, held[:-1]) & ~first
+        keys, _, index = distinct(run[held])
+        at = np.full(len(tokens), -1)
+        at[held] = index
+        found.append((keys, at))
+    return found
+
+
+def _places(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of hashes by bucket, and where each bucket begins in it."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets < 65536 else np.uint32)
+    return np.argsort(bucket, kind="stable"), np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
+
+
+FIELDS = ["words", "spelled", "counts", "runs", "run_counts", "tokens", "meta"]
+PACKED = "bucket int, part bigint, kind int, " + ", ".join(f"{name} binary" for name in FIELDS)
+COUNTED = PACKED + ", types bigint, spelling double"
+SCORED = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, "
+          "types bigint, spelling double")
+PACKED_TYPES = [("bucket", pa.int32()), ("part", pa.int64()), ("kind", pa.int32()), *((name, pa.binary()) for name in FIELDS)]
 
 
 def _send(batches: Iterator[pa.RecordBatch], trie: str | None, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Spell the words of each text, and send them to their buckets."""
+    """Spell the words of each text, and send all runs of words to their buckets.
+
+    Rows of kind 0 hold what one bucket counts, rows of kind 1 the texts as numbers of words.
+    """
     model = NgramTrie(trie) if trie else None
     known = (np.zeros(0, np.int64), np.zeros(0))
     number = TaskContext.get().partitionId() << 32    # the same on every attempt of the task
-    for slice_ in row_slices(batches, "text"):
+    for slice_ in row_slices(batches, "text", SLICE_BYTES):
         rows = slice_.num_rows
-        keys, data, starts, ends, index, doc = _words(slice_.column("text"))
-        spelled = np.zeros(len(keys) + 1, np.float32)
+        words, data, starts, ends, index, doc = _words(slice_.column("text"))
+        spelled = np.zeros(len(words) + 1, np.float32)
         if model:
             codes, word = _spelling(data, starts, ends)
             codes = np.append(codes, _end_code())
@@ -130,87 +196,101 @@ def _send(batches: Iterator[pa.RecordBatch], trie: str | None, buckets: int) ->
             known = merged[order], np.concatenate([known[1], model.log10(new)])[order]
             value = known[1][np.searchsorted(known[0], grams)][where]
             spelled = np.append(np.bincount(word, value[:-1], len(starts)), value[-1]).astype(np.float32)
-        tokens = np.bincount(doc, minlength=rows) + 1
-        learned = slice_.column("learned").to_numpy(zero_copy_only=False)
-        ids = pc.fill_null(slice_.column("doc_id"), NO_ID).to_numpy(zero_copy_only=False)
-        meta = ids.tobytes() + learned.astype(np.int64).tobytes() + tokens.astype(np.int64).tobytes()
         # every text ends in one more token, the same for all
-        keys = np.append(keys, END_WORD)
-        index = np.append(index, np.full(rows, len(keys) - 1))
-        doc = np.append(doc, np.arange(rows))
-        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        place = np.argsort(bucket, kind="stable")
-        rank = np.empty(len(keys), np.int64)
-        rank[place] = np.arange(len(keys))
-        order = np.argsort(rank[index], kind="stable")
-        doc, reps = doc[order].astype(np.uint16 if rows < 65536 else np.uint32), np.bincount(rank[index], minlength=len(keys))
-        cuts = np.searchsorted(bucket[place], np.arange(buckets + 1))
-        ends_ = np.concatenate([[0], np.cumsum(reps)])
-        held = np.packbits(learned).tobytes()
-        full = np.flatnonzero(np.diff(cuts)).tolist()
-        keys, spelled = keys[place], spelled[place]
-        parts = [(i, cuts[i], cuts[i + 1]) for i in full]
-        columns = [
-            [number % buckets, *full], [number] * (1 + len(full)), [1] + [0] * len(full),
-            [b"", *(keys[a:b].tobytes() for _, a, b in parts)],
-            [b"", *(spelled[a:b].tobytes() for _, a, b in parts)],
-            [b"", *(reps[a:b].astype(np.uint32).tobytes() for _, a, b in parts)],
-            [b"", *(doc[ends_[a]: ends_[b]].tobytes() for _, a, b in parts)],
-            [b"", *[held] * len(full)],
-            [meta, *[rows.to_bytes(8, "little")] * len(full)]]
-        kinds = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 6]
-        names = ["bucket", "part", "kind", "words", "spelled", "reps", "docs", "learned", "meta"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+        order = np.argsort(np.append(words, END_WORD))
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        words = np.append(words, END_WORD)[order]
+        spelled = np.clip(np.round(-spelled[order] / STEP), 0, 65535).astype(np.int64)
+        size = np.bincount(doc, minlength=rows) + 1
+        tokens = np.full(int(size.sum()), rank[-1])
+        tokens[np.arange(len(index)) + doc] = rank[index]
+        learned = slice_.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
+        ids = pc.fill_null(slice_.column("doc_id"), NO_ID).to_numpy(zero_copy_only=False)
+        use = np.repeat(learned, size)
+        counts = np.bincount(tokens, use, len(words)).astype(np.int64)
+        levels = _runs(words, tokens)
+        runs = np.concatenate([k for k, _ in levels])
+        run_counts = np.concatenate([np.bincount(at[at >= 0], use[at >= 0], len(k)) for k, at in levels]).astype(np.int64)
+        _, cuts = _places(words, buckets)
+        place, run_cuts = _places(runs, buckets)
+        empty = dict.fromkeys(FIELDS, b"")
+        out = [empty | {"bucket": number % buckets, "part": number, "kind": 1, "tokens": _pack(tokens),
+                        "meta": np.concatenate([ids, learned, size]).tobytes()}]
+        for bucket in range(buckets):
+            own, at = slice(cuts[bucket], cuts[bucket + 1]), place[run_cuts[bucket]: run_cuts[bucket + 1]]
+            if own.start < own.stop or len(at):
+                out.append(empty | {
+                    "bucket": bucket, "part": number, "kind": 0, "words": _pack(_gaps(words[own], 64)),
+                    "spelled": _pack(spelled[own]), "counts": _pack(counts[own]),
+                    "runs": _pack(_gaps(runs[at] >> np.uint64(64 - RUN_BITS), RUN_BITS)), "run_counts": _pack(run_counts[at])})
+        yield pa.RecordBatch.from_pylist(out, pa.schema(PACKED_TYPES))
         number += 1
 
 
-def _count(table: pa.Table, total: int) -> pa.Table:
-    """Count the words of one bucket, and sum up each text's words there; ``total`` is the
-    number of training words and ends."""
-    rows = table.to_pylist()
-    sent = [r for r in rows if r["kind"] == 0]
-    keys, index = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in sent] or [np.zeros(0, np.uint64)]),
-                            return_inverse=True)
-    counts, spelling, at, parts = np.zeros(len(keys)), np.zeros(len(keys)), 0, []
-    for r in sent:
-        size = int.from_bytes(r["meta"], "little")
-        reps = np.frombuffer(r["reps"], np.uint32)
-        doc = np.frombuffer(r["docs"], np.uint16 if size < 65536 else np.uint32)
-        kinds = index[at: at + len(reps)]
-        spelling[kinds] = 10.0 ** np.frombuffer(r["spelled"], np.float32).astype(np.float64)
-        word = np.repeat(kinds, reps)
-        at += len(reps)
-        learned = np.unpackbits(np.frombuffer(r["learned"], np.uint8), count=size).astype(bool)
-        counts += np.bincount(word[learned[doc]], minlength=len(keys))
-        parts.append((r["part"], size, doc, word))
-    value, seen = np.log10(counts + 0.5), counts > 0
-    known = np.log10(np.where(seen, (1 - SPELLING_SHARE) * counts / max(total, 1) + SPELLING_SHARE * spelling, 1.0))
-    out = [{"part": r["part"], "kind": 1, "sums": b"", "score": b"", "known": b"", "meta": r["meta"], "types": 0, "spelled": 0.0}
-           for r in rows if r["kind"] == 1]
-    for number, (part, size, doc, word) in enumerate(parts):
-        out.append({"part": part, "kind": 0, "sums": np.bincount(doc, value[word], size).tobytes(),
-                    "score": np.bincount(doc, known[word], size).tobytes(),
-                    "known": np.bincount(doc, seen[word], size).astype(np.uint32).tobytes(), "meta": b"",
-                    "types": 0 if number else int(seen.sum()), "spelled": 0.0 if number else float(spelling[seen].sum())})
-    return pa.Table.from_pylist(out, pa.schema([
-        ("part", pa.int64()), ("kind", pa.int32()), ("sums", pa.binary()), ("score", pa.binary()), ("known", pa.binary()),
-        ("meta", pa.binary()), ("types", pa.int64()), ("spelled", pa.float64())]))
-
-
-def _finish(table: pa.Table, total: int, types: int, spelled: float) -> pa.Table:
-    """Bring the sums of some texts from all buckets together.
-
-    ``types`` is the number of known words, ``spelled`` the probability of spelling any of them.
+def _add_up(rows: list[dict], keys: str, counts: str, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Replace each part's counts by the sums over all parts; returns the sums of the distinct
+    keys, and the index of every key sent."""
+    sent = [_keys(_unpack(r[keys]), bits) for r in rows]
+    distinct_, _, index = distinct(np.concatenate(sent))
+    total = np.bincount(index, np.concatenate([_unpack(r[counts]) for r in rows]), len(distinct_)).astype(np.int64)
+    begin = 0
+    for r, own in zip(rows, sent, strict=True):
+        r[counts] = _pack(total[index[begin: begin + len(own)]])
+        begin += len(own)
+    return total, index
+
+
+def _count(table: pa.Table) -> pa.Table:
+    """Add up the counts of one bucket's words and runs, and return them to each part.
+
+    The first row also tells how many words training saw, and the probability of spelling them.
     """
-    rows = table.to_pylist()
-    ids, learned, tokens = np.frombuffer(next(r["meta"] for r in rows if r["kind"] == 1), np.int64).reshape(3, -1)
-    sums, score = (np.sum([np.frombuffer(r[c]) for r in rows if r["kind"] == 0], axis=0) for c in ("sums", "score"))
-    known = np.sum([np.frombuffer(r["known"], np.uint32) for r in rows if r["kind"] == 0], axis=0, dtype=np.int64)
-    score = score + (tokens - known) * np.log10(SPELLING_SHARE * max(1 - spelled, 1e-6))
+    rows = [r | {"types": 0, "spelling": 0.0} for r in table.to_pylist()]
+    sent = [r for r in rows if r["kind"] == 0]
+    if sent:
+        _add_up(sent, "runs", "run_counts", RUN_BITS)
+        total, index = _add_up(sent, "words", "counts", 64)
+        spelling = np.zeros(len(total))
+        spelling[index] = 10.0 ** (-STEP * np.concatenate([_unpack(r["spelled"]) for r in sent]))
+        sent[0] |= {"types": int(np.sum(total > 0)), "spelling": float(spelling[total > 0].sum())}
+        for r in sent:
+            r["runs"] = b""
+    return pa.Table.from_pylist(rows, pa.schema([*PACKED_TYPES, ("types", pa.int64()), ("spelling", pa.float64())]))
+
+
+def _score(table: pa.Table, total: int, buckets: int) -> pa.Table:
+    """Score some texts by the counts from all buckets; ``total`` is the number of training
+    words and ends.  What all texts share for unknown words and the number of types is left out."""
+    rows = sorted(table.to_pylist(), key=lambda r: (r["kind"], r["bucket"]))
+    own = rows.pop()
+    tokens = _unpack(own["tokens"]).astype(np.int64)
+    ids, learned, size = np.frombuffer(own["meta"], np.int64).reshape(3, -1)
+    # words are in the order of their hashes, and so are the buckets
+    words = np.concatenate([_keys(_unpack(r["words"]), 64) for r in rows])
+    counts, spelled = (np.concatenate([_unpack(r[c]) for r in rows]).astype(np.float64) for c in ("counts", "spelled"))
+    spelled = 10.0 ** (-STEP * spelled)
+    levels = _runs(words, tokens)
+    place, _ = _places(np.concatenate([k for k, _ in levels]), buckets)
+    run_counts = np.zeros(len(place))
+    run_counts[place] = np.concatenate([_unpack(r["run_counts"]) for r in rows])
+    n = counts[tokens]
+    seen = n > 0
+    chance = np.where(seen, (1 - SPELLING_SHARE) * n / max(total, 1) + SPELLING_SHARE * spelled[tokens], 1.0)
+    doc = np.repeat(np.arange(len(ids)), size)
+    base = np.bincount(doc, np.log10(n + 0.5), len(ids))
+    end, begin = counts[np.searchsorted(words, END_WORD)], 0
+    for (held, at), prior in zip(levels, PRIORS, strict=True):
+        context = np.append(end, n[:-1])
+        n = np.where(at >= 0, run_counts[begin + at], 0)
+        chance = np.where(at >= 0, (n + prior * chance) / (context + prior), chance)
+        begin += len(held)
+    first = np.arange(len(ids)) == 0
     return pa.table({
-        "doc_id": pa.array(ids, mask=ids == NO_ID), "held_out": pa.array(learned == 0), "n_tokens": tokens,
-        "n_known": known, "train_tokens": np.full(len(ids), total),
-        "base_score": sums - tokens * np.log10(total + 0.5 * (types + 1)), "score": score if total else np.zeros(len(ids))})
+        "doc_id": pa.array(ids, mask=ids == NO_ID), "held_out": pa.array(learned == 0), "n_tokens": size,
+        "n_known": np.bincount(doc, seen, len(ids)).astype(np.int64), "base_score": base,
+        "score": np.bincount(doc, np.log10(chance), len(ids)),
+        "types": first * sum(r["types"] for r in rows), "spelling": first * float(sum(r["spelling"] for r in rows))})
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -228,21 +308,20 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     folder = folder if ":" in folder.split("/")[0] else f"file://{folder}"
     trie, total = train(rows.where("learned"), folder) or (None, 0)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = rows.mapInArrow(partial(_send, trie=trie, buckets=int(1 + size // BUCKET_BYTES)), PACKED)
-
-    def count(table: pa.Table) -> pa.Table:
-        return _count(table, total)
-
-    sums = staged(packed.groupBy("bucket").applyInArrow(count, SUMS), f"{folder}/sums")
-    types, spelled = sums.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("spelled"), F.lit(0.0))).first()
-
-    def finish(table: pa.Table) -> pa.Table:
-        return _finish(table, total, types, spelled)
-
-    return sums.groupBy("part").applyInArrow(
-        finish,
-        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-        "base_score double, score double")
+    buckets = int(1 + size // BUCKET_BYTES)
+    packed = rows.mapInArrow(partial(_send, trie=trie, buckets=buckets), PACKED)
+
+    def score(table: pa.Table) -> pa.Table:
+        return _score(table, total, buckets)
+
+    scored = staged(packed.groupBy("bucket").applyInArrow(_count, COUNTED)
+                    .groupBy("part").applyInArrow(score, SCORED), f"{folder}/scores")
+    types, spelling = scored.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("spelling"), F.lit(0.0))).first()
+    unknown = math.log10(SPELLING_SHARE * max(1 - spelling, 1e-6))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base_score") - F.col("n_tokens") * math.log10(total + 0.5 * (types + 1))).alias("base_score"),
+        (F.col("score") + (F.col("n_tokens") - F.col("n_known")) * unknown if total else F.lit(0.0)).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

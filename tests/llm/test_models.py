@@ -52,6 +52,22 @@ def test_scores(spark, sf001):
     assert score_texts(docs, F.lit(False)).count() == len(rows)
 
 
+def test_words_are_scored_in_context(spark):
+    pick = random.Random(4)
+    chain = [f"w{i}" for i in range(50)]
+    start = [pick.randrange(50) for _ in range(200)]
+    rows = [(i, " ".join(chain[(k + j) % 50] for j in range(30))) for i, k in enumerate(start)]
+    mixed = rows[0][1].split()
+    pick.shuffle(mixed)
+    # after "a" alone, "p" and "q" are equally likely
+    pairs = [(1000 + i, t) for i, t in enumerate(["x a p", "y a q"] * 40)]
+    asked = [(-1, rows[0][1]), (-2, " ".join(mixed)), (-3, "x a p"), (-4, "x a q"), (-5, "")]
+    got = {r["doc_id"]: r for r in score_texts(docs_of(spark, rows + pairs + asked), F.col("doc_id") >= 0).collect()}
+    assert math.isclose(got[-1]["base_score"], got[-2]["base_score"]) and got[-1]["score"] > got[-2]["score"] + 10
+    assert got[-3]["score"] > got[-4]["score"] + 0.3
+    assert got[-1]["n_known"] == got[-2]["n_known"] == 31
+
+
 def test_pointers_read_back():
     values = np.sort(np.random.default_rng(3).integers(0, 50_000, 5000))
     for row in (values, np.zeros(3, np.int64), np.arange(700), np.array([0, 10**9])):
