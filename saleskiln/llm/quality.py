@@ -15,8 +15,7 @@ from saleskiln.sources.tables import staged
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50    # of words in repeated three-word windows
-MIN_LINE_DOCS = 10           # a line is boilerplate in more documents of a source than this,
-LINE_SHARE = 0.01            # and in more than this share of them
+MAX_LINE_DOCS = 10           # a line in more distinct documents of a source is boilerplate
 MAX_BOILERPLATE_SHARE = 0.5  # of a document's line text
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
@@ -93,10 +92,9 @@ def judge(docs: DataFrame) -> DataFrame:
     """
     table = staged(_measures(docs), new_run_dir(docs.sparkSession, "quality"))
     unique = table.groupBy("host", "content").agg(F.first("lines").alias("lines"))
-    hosts = unique.groupBy("host").agg(F.count("*").alias("docs"))
     counts = (unique.select("host", F.explode(F.array_distinct(F.col("lines.hash"))).alias("hash"))
-              .groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > MIN_LINE_DOCS))
-    common = counts.join(hosts, "host").where(F.col("n") > F.col("docs") * LINE_SHARE).select("hash")
+              .groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > MAX_LINE_DOCS))
+    common = counts.select("hash")
     removed = (table.select("row", F.explode("lines").alias("line")).select("row", "line.*")
                .join(common, "hash").groupBy("row").agg(F.sum("size").alias("boilerplate_chars")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

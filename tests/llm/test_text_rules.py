@@ -40,6 +40,12 @@ def test_boilerplate_documents_are_rejected(spark):
     assert [i for i, k in kept.items() if not k] == [100]
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_a_source(spark):
+    rows = [(i, f"text {i}") for i in range(2000)] + [(3000 + i, f"text {i + 3000}\nfooter") for i in range(11)]
+    got = judge(docs_of(spark, rows)).where("boilerplate_chars = 6").count()
+    assert got == 11
+
+
 def test_leaks(spark):
     pick = random.Random(3)
     fresh = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
