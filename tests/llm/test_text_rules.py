@@ -40,6 +40,23 @@ def test_boilerplate_documents_are_rejected(spark):
     assert [i for i, k in kept.items() if not k] == [100]
 
 
+def test_boilerplate_lines_are_removed_at_any_size(spark):
+    pick = random.Random(5)
+
+    def fresh(n):
+        return " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+
+    footer, note = fresh(24), fresh(300)
+    rows = [(i, fresh(60)) for i in range(2000)] + [(3000 + i, f"{fresh(60)}\n\n{footer}\n{note}") for i in range(11)]
+    rows += [(4000, short := fresh(36) + "\n" + footer), (4001, None)]
+    got = {r["doc_id"]: r for r in judge(docs_of(spark, rows)).collect()}
+    for i, text in rows[2000:2011]:         # in 11 of 2,013 documents; most of the text goes, enough remains
+        assert got[i]["kept"] and got[i]["clean_text"] == text.split("\n")[0] + "\n"
+        assert got[i]["boilerplate_chars"] == len(footer) + len(note)
+    assert not got[4000]["base_failed"] and not got[4000]["kept"] and got[4000]["clean_text"] == short.split("\n")[0]
+    assert got[0]["clean_text"] == rows[0][1] and got[4001]["clean_text"] is None
+
+
 def test_boilerplate_does_not_depend_on_the_size_of_a_source(spark):
     rows = [(i, f"text {i}") for i in range(2000)] + [(3000 + i, f"text {i + 3000}\nfooter") for i in range(11)]
     got = judge(docs_of(spark, rows)).where("boilerplate_chars = 6").count()
