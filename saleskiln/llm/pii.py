@@ -8,8 +8,8 @@ held-out proposals decides.
 
 The features are yes/no, so the trees are fitted on the table of feature combinations and
 their label counts over all documents, which has at most ``2 ** len(FEATURES)`` rows for each label.
-Labels come from the checks and from names before a value (``token = ...``), which the
-trees do not see.
+Labels come from the checks and from names before a value with a digit (``token = ...``); the
+trees do not see the names.
 """
 
 from __future__ import annotations
@@ -23,22 +23,27 @@ from saleskiln.sources.tables import staged
 
 # A pattern finds the leftmost spans that do not overlap; the look-behind only keeps a search
 # from starting again inside a run that has already failed.
+NAME = r"(?:token|key|secret|passw(?:or)?d|auth|credential)"
+# a value after such a name may be short and hold any signs; the first look-behind is a cheap test
+NAMED_VALUE = (r"(?<=[=:]\x20{0,2}[\"'`]?)(?<=(?i:" + NAME + r")[\w-]{0,16}[\"']?\x20{0,2}[=:]\x20{0,2}[\"'`]?)"
+               r"[^\s\"'`=:][^\s\"'`]{2,}(?<![,;.)])")
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{20,}+",
-    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])",
+    "secret": NAMED_VALUE + r"|(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{20,}+",
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}"
+               r"(?:\x20?(?=[A-Z]*[0-9])[A-Z0-9]{1,4})?(?![A-Za-z0-9])",
 }
 KINDS = list(PATTERNS)
 BASE_KINDS = KINDS[:4]
 NEEDS = {"email": "@", "phone": "+"}       # a sign without which a kind cannot occur
 BYTE_PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-NAMED = {"secret": r"(?i)(?:token|key|secret|passw(?:or)?d|auth|credential)[\w-]*[\"']?\s*[=:]\s*[\"'`]?$",
+NAMED = {"secret": r"(?i)" + NAME + r"[\w-]*[\"']?\s*[=:]\s*[\"'`]?$",
          "account": r"(?i)(?:iban|account|konto|compte|cuenta)\W*$"}
 CONTEXT_CHARS = 32
-FEATURES = ["long", "hex", "assigned", "quoted", "lower", "upper", "many_digits", "spaced", "account", "base"]
+FEATURES = ["long", "hex", "assigned", "quoted", "lower", "upper", "many_digits", "spaced", "account", "base", "digit", "sign"]
 ROUNDS = 30
 LEARNING_RATE = 0.5
 PRECISION = 0.95
@@ -70,7 +75,7 @@ def _passes(kind: Column, match: Column) -> Column:
 def _found(text: Column, kind: str) -> Column:
     """All matches of one kind: the text before each since the last one, and the context."""
     pattern = PATTERNS[kind]
-    need = text.contains(NEEDS[kind]) if kind in NEEDS else text.rlike("[0-9]")
+    need = text.contains(NEEDS[kind]) if kind in NEEDS else text.rlike("[0-9=:]" if kind == "secret" else "[0-9]")
     both = F.array(F.struct(F.split(text, pattern, -1).alias("between"),
                             F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")))
     spans = F.flatten(F.transform(both, lambda b: F.transform(b["match"], lambda match, i: F.struct(
@@ -89,7 +94,8 @@ def _features(match: Column, before: Column, after: Column, kind: Column) -> Col
         "assigned": before.rlike(rf"[=:]\s*{quote}?$"), "quoted": before.rlike(f"{quote}$") & after.rlike(quote),
         "lower": match.rlike("[a-z]"), "upper": match.rlike("[A-Z]"),
         "many_digits": 4 * F.length(_digits(match)) >= F.length(match), "spaced": match.rlike(r"[\x20.()-]"),
-        "account": kind == "account", "base": kind.isin(BASE_KINDS)}
+        "account": kind == "account", "base": kind.isin(BASE_KINDS),
+        "digit": match.rlike("[0-9]"), "sign": match.rlike("[^A-Za-z0-9\\s]")}
     total = F.lit(0)
     for bit, name in enumerate(FEATURES):
         total = total + tests[name].cast("int") * (1 << bit)
@@ -166,7 +172,7 @@ def find_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     plain = docs.select("doc_id", text.alias("text"))
-    proposed = F.when(F.col("text").rlike("[0-9@]"), F.concat(*(_found(F.col("text"), k) for k in KINDS)))
+    proposed = F.when(F.col("text").rlike("[0-9@=:]"), F.concat(*(_found(F.col("text"), k) for k in KINDS)))
     read = staged(plain.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("key"),
                                "doc_id", proposed.alias("spans")), new_run_dir(docs.sparkSession, "personal_data"))
     kind, match = F.col("kind"), F.col("match")
@@ -176,7 +182,7 @@ def find_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     spans = (read.select("row", F.explode("spans").alias("s")).select("row", "s.*")
              .withColumns({"end": end, "base": _passes(kind, match),
                            "features": _features(match, F.col("before"), F.col("after"), kind)})
-             .withColumns({"start": F.col("end") - F.length("match"), "label": F.col("base") | named}))
+             .withColumns({"start": F.col("end") - F.length("match"), "label": F.col("base") | (named & match.rlike("[0-9]"))}))
     spans = staged(spans.select("row", "kind", "start", "end", "base", "features", "label", F.xxhash64("match").alias("match")),
                    new_run_dir(docs.sparkSession, "personal_data"))
     chosen = F.col("base") | (~kind.isin(BASE_KINDS) & _chooser(spans))
@@ -224,7 +230,7 @@ def redact(docs: DataFrame) -> DataFrame:
     cuts = reach.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
         F.greatest("start", "reached").alias("start"), "end", "tag"))).alias("cuts"))
     held = docs.withColumn("key", F.xxhash64("text"))
-    signs = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
+    signs = F.coalesce(F.col("text").rlike("[0-9@=:]"), F.lit(False))
     at = F.col("cuts")
     pieces = F.transform(at, lambda c, i: F.concat(c["tag"], F.substring(
         F.col("text"), (c["end"] + 1).cast("int"),

@@ -126,3 +126,11 @@ def test_redaction_replaces_exactly_the_spans(spark):
     covered = 'Ask é[EMAIL] at [IP], token = "[SECRET]" or 0000.'
     assert got == Counter([(1, covered), (1, covered), (2, "nothing here"), (3, None), (4, "[EMAIL]"), (5, "")])
     assert {"secret", "account"} < set(KINDS)
+
+
+def test_short_secrets_and_whole_accounts_are_redacted(spark):
+    # made-up passwords, and account numbers from public examples
+    accounts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "FR1420041010050500013M02606", "NL91ABNA0417164300"]
+    rows = [(i, f'IBAN: {accounts[i % 4]} and password = "Tr0ub{i}dor&3" end') for i in range(200)]
+    got = {r["text"] for r in redact(docs_of(spark, rows)).collect()}
+    assert got == {'IBAN: [ACCOUNT] and password = "[SECRET]" end'}
