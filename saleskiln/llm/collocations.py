@@ -33,7 +33,7 @@ LEAST_COUNT = 100
 TOP = 2000
 WAVE_RATIO = 64              # a wave expands words up to this many times as frequent as the one before
 BITMAP_BITS = 26             # 8 MB for each bitmap, whatever the corpus
-LINE_WORDS = 1_000_000       # words a task counts phrases of at once
+SLICE_BYTES = 1_000_000      # text a task handles at once
 SALTS = 64
 STEP = np.uint64(0x9E3779B97F4A7C13)      # odd, and one less is twice an odd number
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -70,7 +70,7 @@ def _words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of each slice with their counts, and under an empty word those of each language."""
-    for part in row_slices(batches, "text"):
+    for part in row_slices(batches, "text", SLICE_BYTES):
         data, starts, ends, ids, row, _ = _words(part)
         keys, at, index = distinct(ids)
         size = (ends - starts)[at]
@@ -107,7 +107,7 @@ def _sequences(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in row_slices(batches, "text"):
+        for part in row_slices(batches, "text", SLICE_BYTES):
             _, _, _, ids, _, opens = _words(part)
             ids = np.where(_marked(shared.value, ids), ids, np.uint64(0))
             line = np.zeros(len(ids) + int(opens.sum()) + 2, np.uint64)
@@ -122,17 +122,9 @@ def _sequences(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Lines joined to about LINE_WORDS words, so that repeated phrases are counted together."""
-    held, size = [], 0
     for batch in batches:
         for line in batch.column("line"):
-            held.append(np.frombuffer(line.as_buffer(), np.uint64))
-            size += len(held[-1])
-            if size >= LINE_WORDS:
-                yield np.concatenate(held)
-                held, size = [], 0
-    if held:
-        yield np.concatenate(held)
+            yield np.frombuffer(line.as_buffer(), np.uint64)
 
 
 def _phrases(line: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
