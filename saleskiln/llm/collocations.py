@@ -116,15 +116,24 @@ def _sequences(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             alone[1:-1] = (line[:-2] == 0) & (line[2:] == 0)
             line[alone] = 0
             line = line[np.concatenate([[True], (line[1:] != 0) | (line[:-1] != 0)])]
-            yield pa.RecordBatch.from_arrays([pa.array([line.tobytes()], pa.binary())], ["line"])
+            used, _, places = distinct(line)
+            yield pa.RecordBatch.from_arrays([pa.array([used.tobytes()], pa.binary()),
+                                              pa.array([places.astype(_place_type(len(used))).tobytes()], pa.binary())],
+                                             ["ids", "places"])
 
-    return docs.mapInArrow(run, "line binary")
+    return docs.mapInArrow(run, "ids binary, places binary")
+
+
+def _place_type(ids: int) -> type:
+    return np.uint16 if ids <= 1 << 16 else np.uint32
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Each line as ids; it is kept as its distinct ids and a short number for each place."""
     for batch in batches:
-        for line in batch.column("line"):
-            yield np.frombuffer(line.as_buffer(), np.uint64)
+        for ids, places in zip(batch.column("ids"), batch.column("places")):
+            ids = np.frombuffer(ids.as_buffer(), np.uint64)
+            yield ids[np.frombuffer(places.as_buffer(), _place_type(len(ids)))]
 
 
 def _phrases(line: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
