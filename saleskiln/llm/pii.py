@@ -229,15 +229,16 @@ def redact(docs: DataFrame) -> DataFrame:
                          .otherwise(F.lit(""))))
     cuts = reach.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
         F.greatest("start", "reached").alias("start"), "end", "tag"))).alias("cuts"))
-    held = docs.withColumn("key", F.xxhash64("text"))
+    held = docs.select(F.struct(*docs.columns).alias("document"), F.col("text").cast("string"), F.xxhash64("text").alias("key"))
     signs = F.coalesce(F.col("text").rlike("[0-9@=:]"), F.lit(False))
     at = F.col("cuts")
     pieces = F.transform(at, lambda c, i: F.concat(c["tag"], F.substring(
         F.col("text"), (c["end"] + 1).cast("int"),
         (F.coalesce(F.get(at, i + 1)["start"], F.length("text").cast("long")) - c["end"]).cast("int"))))
     clean = F.concat(F.substring(F.col("text"), F.lit(1), at[0]["start"].cast("int")), F.array_join(pieces, ""))
-    touched = held.where(signs).join(cuts, "key", "left").withColumn("text", F.when(at.isNotNull(), clean).otherwise(F.col("text")))
-    return touched.select(docs.columns).unionByName(held.where(~signs).select(docs.columns))
+    touched = held.where(signs).join(cuts, "key", "left").select(
+        F.col("document").withField("text", F.when(at.isNotNull(), clean).otherwise(F.col("text"))).alias("document"))
+    return touched.unionByName(held.where(~signs).select("document")).select("document.*")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ import random
 
 import corpus_pipeline
 from saleskiln.session import new_run_dir
-from tests.llm.helpers import docs_of
+from tests.llm.helpers import docs_of, with_clashes
+
+CLASHES = ["key", "cuts", "score", "id", "rows", "leaked_id", "document", "further_0"]
 
 
 def test_stages(spark, sf001):
@@ -15,7 +17,7 @@ def test_stages(spark, sf001):
     # made-up documents: a copy, a leaked item, an address, none of a language
     added = docs_of(spark, [(9001, plain[0]), (9002, plain[0]), (9003, f"{plain[1]} {item}"), (9004, f"{plain[2]} a@b.example"),
                             (9005, "12345 !!"), (9006, None), (9007, plain[3]), (9007, plain[3])])
-    kept = docs.unionByName(added)
+    kept = docs = with_clashes(docs.unionByName(added), *CLASHES)
     folder = new_run_dir(spark, "pipeline_test")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, kept, sf001)
@@ -26,4 +28,13 @@ def test_stages(spark, sf001):
     assert sorted(rows) == [(9001, plain[0]), (9004, f"{plain[2]} [EMAIL]"), (9007, plain[3])]
     assert kept.count() > 120
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, sf001)
+    assert packed.where("octet_length(ids) <> 4 * length").count() == 0
+    assert kept.select(*CLASHES).distinct().collect() == [("x",) * len(CLASHES)]
     assert packed.select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
+
+
+def test_empty_tables_pass_every_stage(spark, sf001):
+    docs = docs_of(spark, [(1, "none")]).limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf001)
+        assert docs.count() == 0
