@@ -7,7 +7,9 @@ costs more than the stage it was running.
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +20,31 @@ from saleskiln.session import new_run_dir
 from saleskiln.sources.tables import staged
 
 
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Carry further columns of the documents through a stage, whatever their names."""
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        names = (c if c in DOCUMENT_COLUMNS else f"further_{i}" for i, c in enumerate(docs.columns))
+        return stage(spark, docs.toDF(*names), data_dir).toDF(*docs.columns)
+    return run
+
+
+@keeps_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text is in none of the languages learned from the labelled ones."""
+    """Drop documents whose text is in none of the languages learned from the labelled ones.
+
+    NULL texts and texts without letters go; repeated rows are judged alike.
+    """
     models = language_id.fit_models(language_id.training_rows(docs))
     judged = language_id.identify(docs, models)
     return judged.where("accepted").select(docs.columns)
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones, that with the smallest id.
 
@@ -43,22 +63,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return single.unionByName(repeated)
 
 
+@keeps_columns
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item.
+
+    NULL texts stay.  Where rows repeat an id, one leaked text drops all rows of that id.
+    """
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     found = broadcast_if_small(staged(leaks.select(F.col("doc_id").alias("leaked_id")).distinct(),
                                       new_run_dir(spark, "leaked_ids")))
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
 
 
+@keeps_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     return pii.redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Pack the remaining documents into training sequences, token ids included."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
