@@ -228,8 +228,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
     result.  Extra columns are ignored.
     """
     spark = docs.sparkSession
-    pieces = staged(cut_documents(docs, tokenizer, capacity, end_token, with_ids),
-                    new_run_dir(spark, "packing"))
+    cut = cut_documents(docs, tokenizer, capacity, end_token, with_ids)
+    written = staged(cut.withColumn("number", F.monotonically_increasing_id()), new_run_dir(spark, "packing"))
+    pieces = written.drop("ids")
     counts = {r["length"]: r["n"] for r in
               pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     slots = plan_bins(counts, capacity)
@@ -247,6 +248,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
         slots, "length bigint, first_rank bigint, bins bigint, offset bigint, first_sequence bigint")
     since = F.col("rank") - F.col("first_rank")
     packed = ranked.join(F.broadcast(plan), "length").where((since >= 0) & (since < F.col("bins")))
+    if with_ids:        # ids join at the end, spread evenly, and never meet by length
+        packed = packed.join(written.select("number", "ids"), "number")
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32",
                          (F.col("first_sequence") + since).alias("sequence_id"), "offset",
                          *(["ids"] if with_ids else []))
