@@ -10,7 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+CURVE_BITS = 4               # a clustering column is cut into 16 ranges of equal row counts
 
 
 def is_missing_table(error: AnalysisException) -> bool:
@@ -21,15 +24,50 @@ def is_missing_table(error: AnalysisException) -> bool:
 def write_table(df: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the written table.
 
-    ``cluster_by`` range-partitions and sorts the rows on those columns so that
-    Parquet row-group statistics let readers skip files on them.
+    ``cluster_by`` puts rows with similar values of these columns into the same files, so
+    that Parquet statistics let readers skip files on each of them, not on the first alone.
     """
-    if cluster_by:
+    if len(cluster_by) > 1:
+        order = ["_curve", *cluster_by]
+        df = (df.withColumn("_curve", curve_place(df, cluster_by)).repartitionByRange(*order)
+              .sortWithinPartitions(*order).drop("_curve"))
+    elif cluster_by:
         df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _as_number(df: DataFrame, column: str) -> Column:
+    """The column as a number in the same order; text counts by its first six bytes."""
+    kind = df.schema[column].dataType.typeName()
+    if kind == "date":
+        return F.unix_date(column).cast("double")
+    if kind in ("string", "varchar", "char"):
+        start = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0")
+        return F.conv(start, 16, 10).cast("double")
+    return F.col(column).cast("double")
+
+
+def curve_place(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Where a row lies on a curve that visits rows with similar values of all ``columns`` together.
+
+    Each column is cut at its quantiles, one summary row for the whole table, and the bits of
+    the range numbers alternate (a Z-order curve).  NULL lies in the first range.
+    """
+    values = {c: _as_number(df, c) for c in columns}
+    steps = [k / 2**CURVE_BITS for k in range(1, 2**CURVE_BITS)]
+    cuts = df.agg(*[F.percentile_approx(v, steps, 1000).alias(c) for c, v in values.items()]).first()
+    place = F.lit(0)
+    for at, column in enumerate(columns):
+        number = F.lit(0)
+        for cut in cuts[column] or []:
+            number = number + F.coalesce((values[column] > cut).cast("int"), F.lit(0))
+        for bit in range(CURVE_BITS):
+            one = F.shiftright(number, bit).bitwiseAND(F.lit(1))
+            place = place + F.shiftleft(one, bit * len(columns) + len(columns) - 1 - at)
+    return place
+
+
 def staged(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet at ``path`` and return the written table.
 
