@@ -29,6 +29,10 @@ LEVEL = 3
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 RECORD_DATE = "1970-01-01T00:00:00Z"   # pages carry no capture time
 
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+FRAMES_PER_TASK = 8          # frames that one task reads back
+
 INDEX = "page_id bigint, bundle string, frame int, frame_offset int, record_bytes int"
 RECORDS = ("page_id bigint, payload_bytes bigint, payload_digest string, record_type string, "
            "refers_to bigint")
@@ -40,13 +44,16 @@ def _record(page_id: int | None, url: str | None, html: bytes, digest: str, size
     address = "".join(c for c in url or "" if c not in "\r\n")
     name = "" if page_id is None else page_id
     lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{name}>",
-             f"WARC-Target-URI: {address}", f"WARC-Date: {RECORD_DATE}",
+             f"WARC-Target-URI: {address or f'urn:page:{name}'}", f"WARC-Date: {RECORD_DATE}",
              f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {size}"]
     if refers_to is not None:
-        lines.append(f"WARC-Refers-To: <urn:page:{refers_to}>")
-        html = b""
-    lines.append(f"Content-Length: {len(html)}")
-    return "\r\n".join(lines).encode() + b"\r\n\r\n" + html + b"\r\n\r\n"
+        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
+        block = b""
+    else:
+        lines.append("Content-Type: application/http; msgtype=response")
+        block = HTTP_HEAD % len(html) + html
+    lines.append(f"Content-Length: {len(block)}")
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
@@ -85,12 +92,13 @@ class BundleReader:
 
 
 def parse_record(text: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
-    """Headers, body and end position of the record at ``at``."""
+    """Headers, payload (the page, without its HTTP head) and end position of the record at ``at``."""
     head = text.index(b"\r\n\r\n", at)
     lines = text[at:head].decode("utf-8").split("\r\n")
     headers = dict(line.split(": ", 1) for line in lines[1:])
     end = head + 4 + int(headers["Content-Length"])
-    return headers, text[head + 4: end], end + 4
+    start = head + 4 if headers["WARC-Type"] == "revisit" else text.index(b"\r\n\r\n", head + 4) + 4
+    return headers, text[start:end], end + 4
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -180,7 +188,8 @@ def read_archives(index: DataFrame) -> DataFrame:
     length of responses are taken from the stored payload, those of revisits from the
     record they name by their headers.
     """
-    frames = index.select("bundle", "frame").distinct().repartition("bundle", "frame")
+    frames = index.select("bundle", "frame").distinct()
+    frames = frames.repartition(1 + frames.count() // FRAMES_PER_TASK, "bundle", "frame")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib

@@ -28,6 +28,22 @@ def test_round_trip(spark, monkeypatch):
     assert warc.read_page(index, 999) is None
 
 
+def test_records_hold_every_field_the_standard_requires():
+    page = "é<p>\r\n\r\n".encode()
+    for refers_to in (None, 4):
+        record = warc._record(3, None, page, "0" * 40, len(page), refers_to)
+        headers, payload, end = warc.parse_record(record)
+        assert record.startswith(b"WARC/1.1\r\n") and end == len(record) and record.endswith(b"\r\n\r\n")
+        assert all(headers[f] for f in ("WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "Content-Length"))
+        assert payload == (page if refers_to is None else b"")
+        block = record[record.index(b"\r\n\r\n") + 4: -4]
+        assert len(block) == int(headers["Content-Length"])
+        if refers_to is None:
+            assert headers["Content-Type"].startswith("application/http") and block.startswith(b"HTTP/1.1 200")
+        else:
+            assert headers["WARC-Profile"].endswith("/revisit/identical-payload-digest")
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "page_id long, url string, html string")
     folder = f"file://{new_run_dir(spark, 'warc_test').removeprefix('file:')}"
