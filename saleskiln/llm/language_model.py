@@ -1,20 +1,21 @@
 """Score texts with a model of words in context learned from the corpus, beside a word-count baseline.
 
-A word is scored after the two words before it.  The counts of all runs of one, two and three
+A word is scored after the two words before it.  The shares of all runs of one, two and three
 words in the training texts are mixed, the longer runs more the better their context is known.
 A text begins after the end of another, so first words have a context too.
 
+Runs lie in Elias-Fano tries, one for each hash partition of the pairs of words: a pair is a
+node, and the words that follow it are its successors.  The hash covers both words, so that the
+many pairs after a frequent word are spread over all partitions.  Each task sends the distinct
+runs of its texts to their partitions, which build their tries from the training counts, look
+up every run and return what they found.
+
 Below the contexts, a word's probability mixes its share of all training words with its spelling:
 each byte depends on those before it within the word, and a space ends a word.  UTF-8 in lower
 case has at most 4.4 million different runs of three bytes, so the trie made of them, and what
 the driver gathers to build it, stay below 100 MB however large the corpus.  As in the
 baseline, a word that training never saw is one event, "unknown": its probability is what
 spelling leaves beside the known words.
-
-Counts of words and runs grow with the corpus, so they never meet in one place: each task sends
-the distinct runs of its texts to the buckets of their hashes.  A bucket adds up the counts of
-all tasks and returns them.  The hash covers the whole run, not its context, so that the many
-runs after a frequent word are spread over all buckets.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +33,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleskiln.llm.language_id import kneser_ney
-from saleskiln.llm.ngram_trie import STEP, NgramTrie, build, smoothed_levels
+from saleskiln.llm.ngram_trie import STEP, NgramTrie, WordTrie, build, smoothed_levels
 from saleskiln.llm.ragged import LOWER, distinct, gather, mix, row_slices, span_hashes, utf8, word_spans
 from saleskiln.session import new_run_dir
 from saleskiln.sources.tables import staged
 
 ORDER = 3                    # bytes in an n-gram; four would allow 540 million n-grams
 SPELLING_SHARE = 0.2         # of a word's probability that comes from its spelling
-PRIORS = (300.0, 3.0)       # a context of one word, and of two, seen so often counts as much as the shorter one
+PRIORS = (3000.0, 3.0)      # a context of one word, and of two, seen so often counts as much as the shorter one;
+                             # chosen on a fifth of the training texts, learning from the others
 BUCKET_BYTES = 16 << 20      # text whose words one task counts
 SLICE_BYTES = 4_000_000      # text whose runs are sent together
-RUN_BITS = 52                # of a run's hash that are sent
+WORD_BITS = 56               # of a word's hash that are sent to be counted
+CONTEXT_BITS = 40            # of a word's hash that tell words apart in runs
+PAIR_BITS = 48               # of a pair's hash that are sent
+NEXT_BITS = 24               # of a word's hash that tell the successors of a pair apart
 SPACE, END = 32, 10          # what ends a word, and what ends a text
-END_WORD = np.uint64(0x0E4D)
+END_WORD = np.uint64(0x0E4D << 64 - CONTEXT_BITS)
+END_SHORT = END_WORD >> np.uint64(64 - CONTEXT_BITS)
 NO_ID = -(2**63)
 
 
@@ -137,34 +144,37 @@ def _keys(gaps: np.ndarray, bits: int) -> np.ndarray:
     return np.cumsum(gaps, dtype=np.uint64) & np.uint64((1 << bits) - 1)
 
 
-def _runs(words: np.ndarray, tokens: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For two words and more: the hashes of the distinct runs, and the run that ends at each token.
+class Runs(NamedTuple):
+    """The distinct pairs and triples of words in some texts, in the order of the pairs' hashes."""
 
-    ``words`` holds hashes of distinct words, among them the end of a text; ``tokens`` are
-    the words of some texts, each with its end.  Where a run would reach back beyond the end
-    before its text, there is none (-1).
-    """
-    own = run = words[tokens]
-    first = np.append(True, own[:-1] == END_WORD)
-    held, found = np.ones(len(tokens), bool), []
-    for length in range(2, len(PRIORS) + 2):
-        run = mix(np.append(END_WORD, run[:-1]) * np.uint64(2 * length + 1) + own)
-        if length > 2:
-            held = np.append(False, held[:-1]) & ~first
-        keys, _, index = distinct(run[held])
-        at = np.full(len(tokens), -1)
-        at[held] = index
-        found.append((keys, at))
-    return found
-
-
-def _places(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of hashes by bucket, and where each bucket begins in it."""
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets < 65536 else np.uint32)
-    return np.argsort(bucket, kind="stable"), np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
-
-
-FIELDS = ["words", "spelled", "counts", "runs", "run_counts", "tokens", "meta"]
+    pairs: np.ndarray        # hashes
+    pair_at: np.ndarray      # the pair that ends at each token
+    fans: np.ndarray         # how many different words follow each pair
+    follows: np.ndarray      # hashes of these words, pair after pair
+    triple_at: np.ndarray    # the triple that ends at each token, -1 for the first of a text
+
+
+def _runs(words: np.ndarray, tokens: np.ndarray) -> Runs:
+    """Find the runs in ``tokens``, which index ``words``: short hashes, with the end of a text."""
+    own = words[tokens]
+    before = np.append(END_SHORT, own[:-1])
+    pairs, _, pair_at = distinct(mix(mix(before + np.uint64(1)) + own))
+    later = np.flatnonzero(before != END_SHORT)
+    follow = own[later] >> np.uint64(CONTEXT_BITS - NEXT_BITS)
+    triples, _, index = distinct(pair_at[later - 1].astype(np.uint64) << np.uint64(NEXT_BITS) | follow)
+    triple_at = np.full(len(tokens), -1)
+    triple_at[later] = index
+    fans = np.bincount((triples >> np.uint64(NEXT_BITS)).astype(np.int64), minlength=len(pairs))
+    return Runs(pairs, pair_at, fans, triples & np.uint64((1 << NEXT_BITS) - 1), triple_at)
+
+
+def _cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket begins among sorted hashes; a bucket is a range of them."""
+    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    return np.searchsorted(bucket, np.arange(buckets + 1).astype(np.uint64))
+
+
+FIELDS = ["words", "spelled", "counts", "pairs", "pair_counts", "fans", "follows", "triple_counts", "tokens", "meta"]
 PACKED = "bucket int, part bigint, kind int, " + ", ".join(f"{name} binary" for name in FIELDS)
 COUNTED = PACKED + ", types bigint, spelling double"
 SCORED = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, "
@@ -209,87 +219,101 @@ def _send(batches: Iterator[pa.RecordBatch], trie: str | None, buckets: int) ->
         ids = pc.fill_null(slice_.column("doc_id"), NO_ID).to_numpy(zero_copy_only=False)
         use = np.repeat(learned, size)
         counts = np.bincount(tokens, use, len(words)).astype(np.int64)
-        levels = _runs(words, tokens)
-        runs = np.concatenate([k for k, _ in levels])
-        run_counts = np.concatenate([np.bincount(at[at >= 0], use[at >= 0], len(k)) for k, at in levels]).astype(np.int64)
-        _, cuts = _places(words, buckets)
-        place, run_cuts = _places(runs, buckets)
+        runs = _runs(words >> np.uint64(64 - CONTEXT_BITS), tokens)
+        pair_counts = np.bincount(runs.pair_at, use, len(runs.pairs)).astype(np.int64)
+        later = runs.triple_at >= 0
+        triple_counts = np.bincount(runs.triple_at[later], use[later], len(runs.follows)).astype(np.int64)
+        word_cuts, pair_cuts = _cuts(words, buckets), _cuts(runs.pairs, buckets)
+        triple_cuts = np.append(0, np.cumsum(runs.fans))[pair_cuts]
         empty = dict.fromkeys(FIELDS, b"")
         out = [empty | {"bucket": number % buckets, "part": number, "kind": 1, "tokens": _pack(tokens),
                         "meta": np.concatenate([ids, learned, size]).tobytes()}]
         for bucket in range(buckets):
-            own, at = slice(cuts[bucket], cuts[bucket + 1]), place[run_cuts[bucket]: run_cuts[bucket + 1]]
-            if own.start < own.stop or len(at):
+            own, pair, triple = (slice(c[bucket], c[bucket + 1]) for c in (word_cuts, pair_cuts, triple_cuts))
+            if own.start < own.stop or pair.start < pair.stop:
                 out.append(empty | {
-                    "bucket": bucket, "part": number, "kind": 0, "words": _pack(_gaps(words[own], 64)),
-                    "spelled": _pack(spelled[own]), "counts": _pack(counts[own]),
-                    "runs": _pack(_gaps(runs[at] >> np.uint64(64 - RUN_BITS), RUN_BITS)), "run_counts": _pack(run_counts[at])})
+                    "bucket": bucket, "part": number, "kind": 0, "spelled": _pack(spelled[own]), "counts": _pack(counts[own]),
+                    "words": _pack(_gaps(words[own] >> np.uint64(64 - WORD_BITS), WORD_BITS)),
+                    "pairs": _pack(_gaps(runs.pairs[pair] >> np.uint64(64 - PAIR_BITS), PAIR_BITS)),
+                    "pair_counts": _pack(pair_counts[pair]), "fans": _pack(runs.fans[pair]),
+                    "follows": _pack(runs.follows[triple]), "triple_counts": _pack(triple_counts[triple])})
         yield pa.RecordBatch.from_pylist(out, pa.schema(PACKED_TYPES))
         number += 1
 
 
-def _add_up(rows: list[dict], keys: str, counts: str, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Replace each part's counts by the sums over all parts; returns the sums of the distinct
-    keys, and the index of every key sent."""
-    sent = [_keys(_unpack(r[keys]), bits) for r in rows]
-    distinct_, _, index = distinct(np.concatenate(sent))
-    total = np.bincount(index, np.concatenate([_unpack(r[counts]) for r in rows]), len(distinct_)).astype(np.int64)
+def _count_words(rows: list[dict]) -> tuple[int, float]:
+    """Replace each part's counts by the sums over all parts, and the hashes of its words by short ones.
+
+    Returns how many of the words training saw, and the probability of spelling them."""
+    sent = [_keys(_unpack(r["words"]), WORD_BITS) for r in rows]
+    words, one, index = distinct(np.concatenate(sent))
+    total = np.bincount(index, np.concatenate([_unpack(r["counts"]) for r in rows]), len(words)).astype(np.int64)
+    spelled = np.concatenate([_unpack(r["spelled"]) for r in rows])[one[total > 0]]
     begin = 0
     for r, own in zip(rows, sent, strict=True):
-        r[counts] = _pack(total[index[begin: begin + len(own)]])
+        r["counts"] = _pack(total[index[begin: begin + len(own)]])
+        r["words"] = _pack(_gaps(own >> np.uint64(WORD_BITS - CONTEXT_BITS), CONTEXT_BITS))
         begin += len(own)
-    return total, index
+    return int(np.sum(total > 0)), float((10.0 ** (-STEP * spelled)).sum())
+
+
+def _look_up(rows: list[dict]) -> None:
+    """Build the trie of one bucket from the training counts that all parts sent, and replace
+    each part's counts by what the trie holds."""
+    pairs = [_keys(_unpack(r["pairs"]), PAIR_BITS) for r in rows]
+    fans = [_unpack(r["fans"]).astype(np.int64) for r in rows]
+    follows = [_unpack(r["follows"]) for r in rows]
+    trie = WordTrie.build(
+        np.concatenate(pairs), np.concatenate([_unpack(r["pair_counts"]) for r in rows]), np.concatenate(fans),
+        np.concatenate(follows), np.concatenate([_unpack(r["triple_counts"]) for r in rows]), PRIORS[1], NEXT_BITS)
+    for r, pair, fan, follow in zip(rows, pairs, fans, follows, strict=True):
+        node = trie.nodes_of(pair)
+        r["pair_counts"] = _pack(trie.counts_of(node))
+        r["triple_counts"] = _pack(trie.shares_of(np.repeat(node, fan), follow))
+        r["pairs"] = r["fans"] = r["follows"] = b""
 
 
 def _count(table: pa.Table) -> pa.Table:
-    """Add up the counts of one bucket's words and runs, and return them to each part.
+    """Count one bucket's words and runs, and return to each part what was found.
 
     The first row also tells how many words training saw, and the probability of spelling them.
     """
     rows = [r | {"types": 0, "spelling": 0.0} for r in table.to_pylist()]
     sent = [r for r in rows if r["kind"] == 0]
     if sent:
-        _add_up(sent, "runs", "run_counts", RUN_BITS)
-        total, index = _add_up(sent, "words", "counts", 64)
-        spelling = np.zeros(len(total))
-        spelling[index] = 10.0 ** (-STEP * np.concatenate([_unpack(r["spelled"]) for r in sent]))
-        sent[0] |= {"types": int(np.sum(total > 0)), "spelling": float(spelling[total > 0].sum())}
-        for r in sent:
-            r["runs"] = b""
+        _look_up(sent)
+        sent[0]["types"], sent[0]["spelling"] = _count_words(sent)
     return pa.Table.from_pylist(rows, pa.schema([*PACKED_TYPES, ("types", pa.int64()), ("spelling", pa.float64())]))
 
 
-def _score(table: pa.Table, total: int, buckets: int) -> pa.Table:
-    """Score some texts by the counts from all buckets; ``total`` is the number of training
+def _score(table: pa.Table, total: int) -> pa.Table:
+    """Score some texts by what all buckets found; ``total`` is the number of training
     words and ends.  What all texts share for unknown words and the number of types is left out."""
     rows = sorted(table.to_pylist(), key=lambda r: (r["kind"], r["bucket"]))
     own = rows.pop()
     tokens = _unpack(own["tokens"]).astype(np.int64)
     ids, learned, size = np.frombuffer(own["meta"], np.int64).reshape(3, -1)
-    # words are in the order of their hashes, and so are the buckets
-    words = np.concatenate([_keys(_unpack(r["words"]), 64) for r in rows])
-    counts, spelled = (np.concatenate([_unpack(r[c]) for r in rows]).astype(np.float64) for c in ("counts", "spelled"))
-    spelled = 10.0 ** (-STEP * spelled)
-    levels = _runs(words, tokens)
-    place, _ = _places(np.concatenate([k for k, _ in levels]), buckets)
-    run_counts = np.zeros(len(place))
-    run_counts[place] = np.concatenate([_unpack(r["run_counts"]) for r in rows])
+    # words and pairs are in the order of their hashes, and so are the buckets
+    words = np.concatenate([_keys(_unpack(r["words"]), CONTEXT_BITS) for r in rows])
+    counts, spelled, pair_values, triple_values = (
+        np.concatenate([_unpack(r[c]) for r in rows]).astype(np.int64) for c in ("counts", "spelled", "pair_counts", "triple_counts"))
+    runs = _runs(words, tokens)
     n = counts[tokens]
     seen = n > 0
+    spelled = 10.0 ** (-STEP * spelled)
     chance = np.where(seen, (1 - SPELLING_SHARE) * n / max(total, 1) + SPELLING_SHARE * spelled[tokens], 1.0)
+    context = np.append(counts[tokens[-1]], n[:-1])       # a text begins after the end of another
+    pairs = WordTrie.count(pair_values)[runs.pair_at]
+    chance = (pairs + PRIORS[0] * chance) / (context + PRIORS[0])
+    context = np.append(0, pairs[:-1])
+    share = np.where(runs.triple_at >= 0, np.append(WordTrie.share(triple_values), 0)[runs.triple_at], 0)
+    chance = np.where(runs.triple_at >= 0, share + PRIORS[1] / (context + PRIORS[1]) * chance, chance)
     doc = np.repeat(np.arange(len(ids)), size)
-    base = np.bincount(doc, np.log10(n + 0.5), len(ids))
-    end, begin = counts[np.searchsorted(words, END_WORD)], 0
-    for (held, at), prior in zip(levels, PRIORS, strict=True):
-        context = np.append(end, n[:-1])
-        n = np.where(at >= 0, run_counts[begin + at], 0)
-        chance = np.where(at >= 0, (n + prior * chance) / (context + prior), chance)
-        begin += len(held)
     first = np.arange(len(ids)) == 0
     return pa.table({
         "doc_id": pa.array(ids, mask=ids == NO_ID), "held_out": pa.array(learned == 0), "n_tokens": size,
-        "n_known": np.bincount(doc, seen, len(ids)).astype(np.int64), "base_score": base,
-        "score": np.bincount(doc, np.log10(chance), len(ids)),
+        "n_known": np.bincount(doc, seen, len(ids)).astype(np.int64), "base_score": np.bincount(doc, np.log10(n + 0.5), len(ids)),
+        "score": np.bincount(doc, np.log10(np.minimum(chance, 1.0)), len(ids)),
         "types": first * sum(r["types"] for r in rows), "spelling": first * float(sum(r["spelling"] for r in rows))})
 
 
@@ -312,7 +336,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     packed = rows.mapInArrow(partial(_send, trie=trie, buckets=buckets), PACKED)
 
     def score(table: pa.Table) -> pa.Table:
-        return _score(table, total, buckets)
+        return _score(table, total)
 
     scored = staged(packed.groupBy("bucket").applyInArrow(_count, COUNTED)
                     .groupBy("part").applyInArrow(score, SCORED), f"{folder}/scores")

@@ -1,6 +1,6 @@
-"""A trie of byte n-grams with smoothed probabilities, in compact levels.
+"""Tries of n-grams with smoothed probabilities, in compact levels: of bytes, and of words.
 
-Level ``k`` holds all n-grams of ``k`` bytes in order.  A node's children lie next to each
+In the trie of bytes, level ``k`` holds all n-grams of ``k`` bytes in order.  A node's children lie next to each
 other on the next level, so one monotone sequence of pointers, in Elias-Fano form, finds
 them, and a child is looked up by searching its byte among the successors of its context.
 Probabilities and back-off weights are quantised to 16 bits.  All levels lie in one file of
@@ -109,13 +109,7 @@ class NgramTrie:
         for k in range(length):
             symbols, _, _, pointer = self.levels[k]
             wanted = (codes[live] >> (8 * (length - 1 - k)) & 255).astype(np.uint8)
-            low, end = pointer[node[live]], pointer[node[live] + 1]
-            high = end.copy()
-            while (open_ := low < high).any():       # successor search within the context
-                middle = (low + high) // 2
-                less = open_ & (symbols[np.minimum(middle, len(symbols) - 1)] < wanted)
-                low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-            hit = (low < end) & (symbols[np.minimum(low, len(symbols) - 1)] == wanted)
+            low, hit = _successors(symbols, pointer, node[live], wanted)
             node[live[~hit]] = -1
             node[live[hit]] = low[hit]
             live = live[hit]
@@ -139,6 +133,83 @@ class NgramTrie:
         return out
 
 
+class WordTrie:
+    """Pairs of words, and the words that follow each, under their hashes.
+
+    Pairs lie in order on the first level; the successors of each lie next to each other on
+    the second, found by an Elias-Fano sequence of pointers.  A pair keeps its count and a
+    successor its smoothed share of the pair's occurrences, both quantised to one byte on a
+    logarithmic scale; zero means that training never saw it.
+    """
+
+    SCALE = 24.0                 # quantised steps for a factor of ten
+
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray, pointer: EliasFano, follows: np.ndarray, shares: np.ndarray):
+        self.pairs, self.counts, self.pointer, self.follows, self.shares = pairs, counts, pointer, follows, shares
+
+    @classmethod
+    def build(cls, pairs: np.ndarray, counts: np.ndarray, fans: np.ndarray, follows: np.ndarray,
+              follow_counts: np.ndarray, prior: float, bits: int) -> WordTrie:
+        """Add up counts of pairs, each with ``fans`` successors of so many bits, wherever they repeat.
+
+        A successor's share is its count over the pair's count and ``prior``, which is what
+        the pair leaves to shorter contexts.
+        """
+        nodes, index = np.unique(pairs[counts > 0], return_inverse=True)
+        total = np.bincount(index, counts[counts > 0], len(nodes))
+        place = np.zeros(len(pairs), np.uint64)
+        place[counts > 0] = index
+        used = follow_counts > 0
+        codes, index = np.unique(np.repeat(place, fans)[used] << np.uint64(bits) | follows[used], return_inverse=True)
+        parent = (codes >> np.uint64(bits)).astype(np.int64)
+        share = np.bincount(index, follow_counts[used], len(codes)) / (total[parent] + prior)
+        pointer = EliasFano.encode(np.append(0, np.cumsum(np.bincount(parent, minlength=len(nodes)))))
+        return cls(nodes, (1 + np.minimum(np.round(np.log10(total) * cls.SCALE), 254)).astype(np.uint8), pointer,
+                   (codes & np.uint64((1 << bits) - 1)).astype(np.uint32),
+                   (1 + np.minimum(np.round(-np.log10(share) * cls.SCALE), 254)).astype(np.uint8))
+
+    @classmethod
+    def count(cls, values: np.ndarray) -> np.ndarray:
+        """Counts from quantised ones."""
+        return np.where(values > 0, np.round(10.0 ** ((values - 1.0) / cls.SCALE)), 0.0)
+
+    @classmethod
+    def share(cls, values: np.ndarray) -> np.ndarray:
+        """Shares from quantised ones."""
+        return np.where(values > 0, 10.0 ** ((1.0 - values) / cls.SCALE), 0.0)
+
+    def nodes_of(self, pairs: np.ndarray) -> np.ndarray:
+        """The node of each pair, -1 if there is none."""
+        if not len(self.pairs):
+            return np.full(len(pairs), -1)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, at, -1)
+
+    def counts_of(self, nodes: np.ndarray) -> np.ndarray:
+        """Quantised counts of nodes."""
+        return np.append(self.counts, np.uint8(0))[nodes]
+
+    def shares_of(self, nodes: np.ndarray, follows: np.ndarray) -> np.ndarray:
+        """Quantised shares of words among the successors of their nodes."""
+        out = np.zeros(len(nodes), np.uint8)
+        live = np.flatnonzero(nodes >= 0)
+        if len(live) and len(self.follows):
+            at, found = _successors(self.follows, self.pointer, nodes[live], follows[live].astype(np.uint32))
+            out[live[found]] = self.shares[at[found]]
+        return out
+
+
+def _successors(symbols: np.ndarray, pointer: EliasFano, nodes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Search each wanted symbol among the successors of its node: its place, and whether it is there."""
+    low, end = pointer[nodes], pointer[nodes + 1]
+    high = end.copy()
+    while (open_ := low < high).any():
+        middle = (low + high) // 2
+        less = open_ & (symbols[np.minimum(middle, len(symbols) - 1)] < wanted)
+        low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+    return low, (low < end) & (symbols[np.minimum(low, len(symbols) - 1)] == wanted)
+
+
 def smoothed_levels(codes: np.ndarray, counts: np.ndarray, order: int, smooth: Callable
                     ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """All levels for the given counts of n-grams of ``order`` bytes.

@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from saleskiln.llm.language_id import fit_models, identify
-from saleskiln.llm.language_model import score_texts
-from saleskiln.llm.ngram_trie import EliasFano
+from saleskiln.llm.language_model import PRIORS, SPELLING_SHARE, score_texts, train
+from saleskiln.llm.ngram_trie import EliasFano, NgramTrie, WordTrie
 from tests.llm.helpers import docs_of, with_clashes, words
 
 
@@ -68,6 +68,57 @@ def test_words_are_scored_in_context(spark):
     assert got[-1]["n_known"] == got[-2]["n_known"] == 31
 
 
+def test_scores_equal_a_model_of_plain_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("saleskiln.llm.language_model.BUCKET_BYTES", 2000)
+    pick = random.Random(8)
+    vocabulary = ["the", "of", *(f"{a}{b}" for a in "kmt" for b in ("a", "or", "ine", "é"))]
+    texts = [" ".join(pick.choices(vocabulary, k=pick.randrange(40))) for _ in range(300)]
+    rows = [*enumerate(texts), (-1, "the of ka"), (-2, "the zzz of"), (-3, ""), (-4, "mor mor mor mor")]
+    docs = docs_of(spark, rows)
+    known = F.col("doc_id") >= 0
+    trie = NgramTrie(train(docs.where(known), f"file://{tmp_path}")[0])
+
+    def spelled(word):
+        padded = b"  " + (b"\n" if word == "\n" else word.encode() + b" ")
+        return 10 ** trie.log10(np.array([int.from_bytes(padded[k: k + 3], "big") for k in range(len(padded) - 2)])).sum()
+
+    counts = [Counter(), Counter(), Counter()]
+    for text in texts:
+        w = ["\n", *text.split(), "\n"]
+        for k in range(1, len(w)):
+            for length in range(min(3, k + 1)):
+                counts[length][tuple(w[k - length: k + 1])] += 1
+    total = counts[0].total()
+    unknown = SPELLING_SHARE * (1 - sum(spelled(w) for w, in counts[0]))
+    for r in score_texts(docs, known).collect():
+        w, want = ["\n", *dict(rows)[r["doc_id"]].split(), "\n"], 0.0
+        for k in range(1, len(w)):
+            n = counts[0][w[k],]
+            chance = (1 - SPELLING_SHARE) * n / total + SPELLING_SHARE * spelled(w[k]) if n else unknown
+            for length in range(1, min(3, k + 1)):
+                run, prior = tuple(w[k - length: k + 1]), PRIORS[length - 1]
+                chance = (counts[length][run] + prior * chance) / (counts[length - 1][run[:-1]] + prior)
+            want += math.log10(chance)
+        assert abs(r["score"] - want) < 0.03 * len(w), (w, r["score"], want)
+
+
+def test_word_trie_finds_what_it_counted():
+    made = np.random.default_rng(5)
+    pairs = made.integers(0, 40, 300).astype(np.uint64)
+    fans = made.integers(0, 4, 300)
+    follows = made.integers(0, 9, fans.sum()).astype(np.uint64)
+    owners = np.repeat(pairs, fans)
+    trie = WordTrie.build(pairs, np.ones(300), fans, follows, np.ones(len(follows)), 2.0, 24)
+    seen, runs = Counter(pairs.tolist()), Counter(zip(owners.tolist(), follows.tolist(), strict=True))
+    for pair in range(45):
+        node = trie.nodes_of(np.full(10, pair, np.uint64))
+        assert abs(WordTrie.count(trie.counts_of(node))[0] - seen[pair]) <= 0.05 * seen[pair]
+        want = [runs[pair, k] / (seen[pair] + 2) for k in range(10)]
+        assert np.allclose(WordTrie.share(trie.shares_of(node, np.arange(10, dtype=np.uint64))), want, rtol=0.05)
+    nothing = WordTrie.build(pairs[:0], pairs[:0], fans[:0], follows[:0], fans[:0], 2.0, 24)
+    assert nothing.nodes_of(pairs[:2]).tolist() == [-1, -1] and not nothing.shares_of(np.array([-1]), follows[:1]).any()
+
+
 def test_pointers_read_back():
     values = np.sort(np.random.default_rng(3).integers(0, 50_000, 5000))
     for row in (values, np.zeros(3, np.int64), np.arange(700), np.array([0, 10**9])):
