@@ -8,7 +8,7 @@ character (one more than it had), so parsing is exact for any text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE, END = "[INST]", "[/INST]", "</s>"
@@ -46,29 +46,42 @@ def parse_turns(formatted: Column) -> Column:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Render ``turns`` (conv_id, turn, role, text) to one row per conversation.
 
-    Returns conv_id, n_turns, formatted and turns, the turns read back from ``formatted``.
+    Returns conv_id, n_turns, formatted, turns (the turns read back from ``formatted``) and
+    loss_mask, the ranges of characters in ``formatted`` to train on: (start, end), from 0,
+    end exclusive, one for the text of each assistant turn.  Everything outside is context.
     Turns stand in the order of ``turn``; rows that share a number are ordered by role and
     text, and repeated rows are repeated turns.  A NULL role or text is empty, rows with a
-    NULL conv_id form one conversation, and an empty table gives an empty result.  A
-    conversation is one training example, so its turns meet in one row.
+    NULL conv_id form one conversation, further columns are ignored, and an empty table gives
+    an empty result.  A conversation is one training example, so its turns meet in one row.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    plain = render_turn(role, text)
-    same = F.array(F.struct(role.alias("role"), text.alias("text")))
-    rendered = F.when(parse_turns(plain) == same, plain).otherwise(render_turn(escape(role), escape(text)))
-    ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "text", "rendered")))
-    parts = (turns.select("conv_id", F.coalesce("turn", F.lit(-(2**63))).alias("turn"),
-                          role.alias("role"), text.alias("text"), rendered.alias("rendered"))
-             .groupBy("conv_id").agg(ordered.alias("parts")))
-    whole = parts.select("conv_id", F.concat_ws("", F.col("parts.rendered")).alias("formatted"))
+    plain = turns.select("conv_id", F.coalesce("turn", F.lit(-(2**63))).alias("turn"),
+                         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    exact = parse_turns(render_turn(F.col("role"), F.col("text"))) == F.array(F.struct("role", "text"))
+    shown = plain.select("conv_id", "turn", "role", "text",
+                         F.when(exact, F.col("role")).otherwise(escape(F.col("role"))).alias("shown_role"),
+                         F.when(exact, F.col("text")).otherwise(escape(F.col("text"))).alias("shown_text"))
+    rendered = render_turn(F.col("shown_role"), F.col("shown_text"))
+    so_far = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.length(rendered)).over(so_far)          # rises with every turn, so it orders them
+    placed = shown.select("conv_id", F.struct(end.alias("end"), rendered.alias("rendered"), "role",
+                                              F.length("shown_text").alias("size")).alias("part"))
+    whole = placed.groupBy("conv_id").agg(F.array_sort(F.collect_list("part")).alias("parts")).select(
+        "conv_id", F.concat_ws("", F.col("parts.rendered")).alias("formatted"),
+        F.transform(F.filter("parts", lambda p: p["role"] == LEARNED_ROLE), lambda p: F.struct(
+            (p["end"] - len(END) - p["size"]).alias("start"), (p["end"] - len(END)).alias("end"))).alias("loss_mask"))
     return whole.withColumn("turns", parse_turns(F.col("formatted"))).select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"), "formatted", "turns")
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), "formatted", "turns", "loss_mask")
+
+
+def masked_text(formatted: Column, mask: Column) -> Column:
+    """All text under the mask, one range after the other, without escapes."""
+    return F.array_join(F.transform(mask, lambda r: unescape(
+        F.substring(formatted, (r["start"] + 1).cast("int"), (r["end"] - r["start"]).cast("int")))), "")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations and sum up what is read back: all turns, and the learned text."""
-    learned = F.array_join(F.transform(
-        F.filter("turns", lambda t: t["role"] == LEARNED_ROLE), lambda t: t["text"]), "")
+    """Format conversations and sum up what the output holds: all turns, and the text to train on."""
+    learned = masked_text(F.col("formatted"), F.col("loss_mask"))
     everything = F.array_join(F.transform(
         "turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return format_conversations(turns).select(
