@@ -182,65 +182,76 @@ SCORED = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, bas
 PACKED_TYPES = [("bucket", pa.int32()), ("part", pa.int64()), ("kind", pa.int32()), *((name, pa.binary()) for name in FIELDS)]
 
 
-def _send(batches: Iterator[pa.RecordBatch], trie: str | None, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Spell the words of each text, and send all runs of words to their buckets.
+class _Speller:
+    """Probabilities of words by their spelling; remembers those of up to two million n-grams."""
+
+    def __init__(self, trie: str):
+        self.model = NgramTrie(trie)
+        self.codes, self.values = np.zeros(0, np.int64), np.zeros(0)
+
+    def log10(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each word, and for the end of a text after them."""
+        codes, word = _spelling(data, starts, ends)
+        grams, where = np.unique(np.append(codes, _end_code()), return_inverse=True)
+        if len(self.codes) > 2_000_000:
+            self.codes, self.values = np.zeros(0, np.int64), np.zeros(0)
+        new = np.setdiff1d(grams, self.codes, assume_unique=True)
+        merged = np.concatenate([self.codes, new])
+        order = np.argsort(merged)
+        self.codes, self.values = merged[order], np.concatenate([self.values, self.model.log10(new)])[order]
+        value = self.values[np.searchsorted(self.codes, grams)][where]
+        return np.append(np.bincount(word, value[:-1], len(starts)), value[-1]).astype(np.float32)
 
-    Rows of kind 0 hold what one bucket counts, rows of kind 1 the texts as numbers of words.
-    """
-    model = NgramTrie(trie) if trie else None
-    known = (np.zeros(0, np.int64), np.zeros(0))
+
+def _send(batches: Iterator[pa.RecordBatch], trie: str | None, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Spell the words of each text, and send all runs of words to their buckets."""
+    speller = _Speller(trie) if trie else None
     number = TaskContext.get().partitionId() << 32    # the same on every attempt of the task
     for slice_ in row_slices(batches, "text", SLICE_BYTES):
-        rows = slice_.num_rows
-        words, data, starts, ends, index, doc = _words(slice_.column("text"))
-        spelled = np.zeros(len(words) + 1, np.float32)
-        if model:
-            codes, word = _spelling(data, starts, ends)
-            codes = np.append(codes, _end_code())
-            grams, where = np.unique(codes, return_inverse=True)
-            new = np.setdiff1d(grams, known[0], assume_unique=True)
-            if len(known[0]) > 2_000_000:
-                known, new = (np.zeros(0, np.int64), np.zeros(0)), grams
-            merged = np.concatenate([known[0], new])
-            order = np.argsort(merged)
-            known = merged[order], np.concatenate([known[1], model.log10(new)])[order]
-            value = known[1][np.searchsorted(known[0], grams)][where]
-            spelled = np.append(np.bincount(word, value[:-1], len(starts)), value[-1]).astype(np.float32)
-        # every text ends in one more token, the same for all
-        order = np.argsort(np.append(words, END_WORD))
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        words = np.append(words, END_WORD)[order]
-        spelled = np.clip(np.round(-spelled[order] / STEP), 0, 65535).astype(np.int64)
-        size = np.bincount(doc, minlength=rows) + 1
-        tokens = np.full(int(size.sum()), rank[-1])
-        tokens[np.arange(len(index)) + doc] = rank[index]
-        learned = slice_.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
-        ids = pc.fill_null(slice_.column("doc_id"), NO_ID).to_numpy(zero_copy_only=False)
-        use = np.repeat(learned, size)
-        counts = np.bincount(tokens, use, len(words)).astype(np.int64)
-        runs = _runs(words >> np.uint64(64 - CONTEXT_BITS), tokens)
-        pair_counts = np.bincount(runs.pair_at, use, len(runs.pairs)).astype(np.int64)
-        later = runs.triple_at >= 0
-        triple_counts = np.bincount(runs.triple_at[later], use[later], len(runs.follows)).astype(np.int64)
-        word_cuts, pair_cuts = _cuts(words, buckets), _cuts(runs.pairs, buckets)
-        triple_cuts = np.append(0, np.cumsum(runs.fans))[pair_cuts]
-        empty = dict.fromkeys(FIELDS, b"")
-        out = [empty | {"bucket": number % buckets, "part": number, "kind": 1, "tokens": _pack(tokens),
-                        "meta": np.concatenate([ids, learned, size]).tobytes()}]
-        for bucket in range(buckets):
-            own, pair, triple = (slice(c[bucket], c[bucket + 1]) for c in (word_cuts, pair_cuts, triple_cuts))
-            if own.start < own.stop or pair.start < pair.stop:
-                out.append(empty | {
-                    "bucket": bucket, "part": number, "kind": 0, "spelled": _pack(spelled[own]), "counts": _pack(counts[own]),
-                    "words": _pack(_gaps(words[own] >> np.uint64(64 - WORD_BITS), WORD_BITS)),
-                    "pairs": _pack(_gaps(runs.pairs[pair] >> np.uint64(64 - PAIR_BITS), PAIR_BITS)),
-                    "pair_counts": _pack(pair_counts[pair]), "fans": _pack(runs.fans[pair]),
-                    "follows": _pack(runs.follows[triple]), "triple_counts": _pack(triple_counts[triple])})
-        yield pa.RecordBatch.from_pylist(out, pa.schema(PACKED_TYPES))
+        yield pa.RecordBatch.from_pylist(_messages(slice_, speller, number, buckets), pa.schema(PACKED_TYPES))
         number += 1
 
 
+def _messages(slice_: pa.RecordBatch, speller: _Speller | None, number: int, buckets: int) -> list[dict]:
+    """Rows of kind 0 hold what one bucket counts, a row of kind 1 the texts as numbers of words."""
+    rows = slice_.num_rows
+    words, data, starts, ends, index, doc = _words(slice_.column("text"))
+    spelled = speller.log10(data, starts, ends) if speller else np.zeros(len(words) + 1, np.float32)
+    del data, starts, ends
+    # every text ends in one more token, the same for all
+    order = np.argsort(np.append(words, END_WORD))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    words = np.append(words, END_WORD)[order]
+    spelled = np.clip(np.round(-spelled[order] / STEP), 0, 65535).astype(np.int64)
+    size = np.bincount(doc, minlength=rows) + 1
+    tokens = np.full(int(size.sum()), rank[-1])
+    tokens[np.arange(len(index)) + doc] = rank[index]
+    learned = slice_.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
+    ids = pc.fill_null(slice_.column("doc_id"), NO_ID).to_numpy(zero_copy_only=False)
+    use = np.repeat(learned, size)
+    counts = np.bincount(tokens, use, len(words)).astype(np.int64)
+    runs = _runs(words >> np.uint64(64 - CONTEXT_BITS), tokens)
+    pair_counts = np.bincount(runs.pair_at, use, len(runs.pairs)).astype(np.int64)
+    later = runs.triple_at >= 0
+    triple_counts = np.bincount(runs.triple_at[later], use[later], len(runs.follows)).astype(np.int64)
+    word_cuts, pair_cuts = _cuts(words, buckets), _cuts(runs.pairs, buckets)
+    triple_cuts = np.append(0, np.cumsum(runs.fans))[pair_cuts]
+    empty = dict.fromkeys(FIELDS, b"")
+    out = [empty | {"bucket": number % buckets, "part": number, "kind": 1, "tokens": _pack(tokens),
+                    "meta": np.concatenate([ids, learned, size]).tobytes()}]
+    for bucket in range(buckets):
+        own, pair, triple = (slice(c[bucket], c[bucket + 1]) for c in (word_cuts, pair_cuts, triple_cuts))
+        if own.start < own.stop or pair.start < pair.stop:
+            out.append(empty | {
+                "bucket": bucket, "part": number, "kind": 0, "spelled": _pack(spelled[own]), "counts": _pack(counts[own]),
+                "words": _pack(_gaps(words[own] >> np.uint64(64 - WORD_BITS), WORD_BITS)),
+                "pairs": _pack(_gaps(runs.pairs[pair] >> np.uint64(64 - PAIR_BITS), PAIR_BITS)),
+                "pair_counts": _pack(pair_counts[pair]), "fans": _pack(runs.fans[pair]),
+                "follows": _pack(runs.follows[triple]), "triple_counts": _pack(triple_counts[triple])})
+    return out
+
+
 def _count_words(rows: list[dict]) -> tuple[int, float]:
     """Replace each part's counts by the sums over all parts, and the hashes of its words by short ones.
 

@@ -88,7 +88,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         return np.zeros(0, np.uint64)
     power, inverse = _powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=total[1:])
+    np.multiply(_BYTE_VALUES[data], power[: len(data)], out=total[1:])
+    np.cumsum(total, out=total)
     sums = (total[ends] - total[starts]) * inverse[starts]
     return mix(sums + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
