@@ -8,8 +8,10 @@ held-out proposals decides.
 
 The features are yes/no, so the trees are fitted on the table of feature combinations and
 their label counts over all documents, which has at most ``2 ** len(FEATURES)`` rows for each label.
-Labels come from the checks and from names before a value with a digit (``token = ...``); the
-trees do not see the names.
+Labels come from the checks and, for secrets, from the value itself: machines issue values in
+which letters and digits alternate, and people put digits into passwords.  A value counts as a
+true secret only if a name before it says so too, so ``token: 4096`` and ``key: chapter7`` are
+none.  The trees see neither names nor alternation.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ from saleskiln.sources.tables import staged
 
 # A pattern finds the leftmost spans that do not overlap; the look-behind only keeps a search
 # from starting again inside a run that has already failed.
-NAME = r"(?:token|key|secret|passw(?:or)?d|auth|credential)"
+# whole names only: not "monkey", "author" or "tokens", but "api_key", "apikey" and "accessToken"
+PASSWORD = r"(?:passw(?:or)?d|passphrase|pwd)"
+NAME = (r"(?:(?<![A-Za-z])(?i:(?:api|access|auth|client|private|secret)?(?:token|key|secret|auth(?!or|en)|credentials?|"
+        + PASSWORD + r"))|(?<=[a-z])(?:Token|Key|Secret|Password|Credentials?))(?![a-z])")
 # a value after such a name may be short and hold any signs; the first look-behind is a cheap test
-NAMED_VALUE = (r"(?<=[=:]\x20{0,2}[\"'`]?)(?<=(?i:" + NAME + r")[\w-]{0,16}[\"']?\x20{0,2}[=:]\x20{0,2}[\"'`]?)"
+NAMED_VALUE = (r"(?<=[=:]\x20{0,2}[\"'`]?)(?<=" + NAME + r"[\w-]{0,16}[\"']?\x20{0,2}[=:]\x20{0,2}[\"'`]?)"
                r"[^\s\"'`=:][^\s\"'`]{2,}(?<![,;.)])")
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -40,8 +45,10 @@ KINDS = list(PATTERNS)
 BASE_KINDS = KINDS[:4]
 NEEDS = {"email": "@", "phone": "+"}       # a sign without which a kind cannot occur
 BYTE_PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-NAMED = {"secret": r"(?i)" + NAME + r"[\w-]*[\"']?\s*[=:]\s*[\"'`]?$",
+NAMED = {"secret": r"(?i)(?:token|key|secret|auth|credential|" + PASSWORD + r")[\w-]*[\"']?\s*[=:]\s*[\"'`]?$",
          "account": r"(?i)(?:iban|account|konto|compte|cuenta)\W*$"}
+# three changes between letters and digits
+ALTERNATES = r"^(?:.*?(?:(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])).){3}"
 CONTEXT_CHARS = 32
 FEATURES = ["long", "hex", "assigned", "quoted", "lower", "upper", "many_digits", "spaced", "account", "base", "digit", "sign"]
 ROUNDS = 30
@@ -179,10 +186,12 @@ def find_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     along = Window.partitionBy("row", "kind").orderBy("number")
     end = F.sum(F.col("gap") + F.length("match")).over(along)
     named = F.coalesce(*(F.when(kind == k, F.col("before").rlike(p)) for k, p in NAMED.items()), F.lit(False))
+    chosen_by_hand = F.col("before").rlike(f"(?i){PASSWORD}\\W*$") & match.rlike("[0-9]") & match.rlike("[A-Za-z]")
+    true = named & F.when(kind == "secret", match.rlike(ALTERNATES) | chosen_by_hand).otherwise(match.rlike("[0-9]"))
     spans = (read.select("row", F.explode("spans").alias("s")).select("row", "s.*")
              .withColumns({"end": end, "base": _passes(kind, match),
                            "features": _features(match, F.col("before"), F.col("after"), kind)})
-             .withColumns({"start": F.col("end") - F.length("match"), "label": F.col("base") | (named & match.rlike("[0-9]"))}))
+             .withColumns({"start": F.col("end") - F.length("match"), "label": F.col("base") | true}))
     spans = staged(spans.select("row", "kind", "start", "end", "base", "features", "label", F.xxhash64("match").alias("match")),
                    new_run_dir(docs.sparkSession, "personal_data"))
     chosen = F.col("base") | (~kind.isin(BASE_KINDS) & _chooser(spans))

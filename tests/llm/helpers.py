@@ -32,12 +32,13 @@ def rows_of(df):
 
 
 def linked_groups(rows, percent=80):
-    """Brute force over all pairs: (doc_id, shingles, smallest linked doc_id) of each row."""
+    """Brute force over all pairs: (doc_id, shingles, smallest doc_id of the group, links) of each row."""
     sets = []
     for _, text in rows:
         w = words(text, fold=True)
         sets.append({tuple(w[k: k + 5]) for k in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} if w else set())
     root = list(range(len(rows)))
+    links = [0] * len(rows)
 
     def find(x):
         while root[x] != x:
@@ -48,9 +49,11 @@ def linked_groups(rows, percent=80):
         for j in range(i):
             if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 root[find(i)] = find(j)
+                links[i] += 1
+                links[j] += 1
     least = defaultdict(list)
     for k, (i, _) in enumerate(rows):
         if i is not None:
             least[find(k)].append(i)
-    return Counter((i, len(sets[k]), min(least[find(k)], default=None) if sets[k] else i)
+    return Counter((i, len(sets[k]), min(least[find(k)], default=None) if sets[k] else i, links[k])
                    for k, (i, _) in enumerate(rows))

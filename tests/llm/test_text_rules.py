@@ -134,3 +134,13 @@ def test_short_secrets_and_whole_accounts_are_redacted(spark):
     rows = [(i, f'IBAN: {accounts[i % 4]} and password = "Tr0ub{i}dor&3" end') for i in range(200)]
     got = {r["text"] for r in redact(docs_of(spark, rows)).collect()}
     assert got == {'IBAN: [ACCOUNT] and password = "[SECRET]" end'}
+
+
+def test_ordinary_assignments_stay(spark):
+    # made-up passwords and keys beside ordinary names and values
+    plain = ["monkey = chapter7", "author: Smith2020", "AUTHOR: Smith2020", "token: 4096", "tokens = 12a3b4c5", "keyboard: qwerty105"]
+    secret = ['password = "Tr0ub{}dor&3"', "api_key: a81f{}c93be07d", "accessToken = 'x9k2{}m4q8z1'", "SECRET_KEY=7h3k{}e9s0me"]
+    rows = [(i, secret[i % 4].format(i)) for i in range(200)] + [(1000 + i, text) for i, text in enumerate(plain)]
+    got = {r["doc_id"]: r["text"] for r in redact(docs_of(spark, rows)).collect()}
+    assert [got[1000 + i] for i in range(len(plain))] == plain
+    assert all("[SECRET]" in got[i] for i in range(200))
