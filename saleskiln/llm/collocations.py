@@ -64,7 +64,8 @@ def _words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     opens[1:] = (row[1:] != row[:-1]) | (breaks[1:] != breaks[:-1])
     names, at = utf8(part.column("lang"))
     languages = span_hashes(names, at[:-1], at[1:])
-    ids = mix(span_hashes(data, starts, ends) ^ (languages[row] | np.uint64(1)))
+    # mixed once more, as a word may be spelled like a language: "es" in "de" is not "de" in "es"
+    ids = mix(span_hashes(data, starts, ends) ^ mix(languages | np.uint64(1))[row])
     return data, starts, ends, np.where(ids == 0, np.uint64(1), ids), row, opens
 
 

@@ -60,3 +60,10 @@ def test_phrases_equal_full_count(spark, monkeypatch):
         assert rows_of(mine_phrases(docs, top, least)) == all_phrases(rows, top, least)
     assert mine_phrases(docs.limit(0)).count() == 0
     assert mine_phrases(docs.withColumn("text", F.lit(None))).count() == 0
+
+
+def test_words_spelled_like_languages(spark):
+    """The word "es" in German and the word "de" in Spanish are two words."""
+    rows = [("es es es es. de x", "de"), ("de de de de. es x", "es")] * 5
+    docs = spark.createDataFrame([(*r, "x", "y", "z") for r in rows], SCHEMA)
+    assert rows_of(mine_phrases(docs, 30, 4)) == all_phrases(rows, 30, 4)
