@@ -152,21 +152,24 @@ def hash_history(df: DataFrame, keys: Sequence[str], attrs: Sequence[str], ts: s
     No task ever holds more than one bucket of one key, however many rows the key has.
     """
     keys = list(keys)
-    h = F.sha2(F.concat_ws("||", *[F.coalesce(F.col(a).cast("string"), F.lit("NULL"))
-                                    for a in attrs]), 256)
-    rows = df.withColumn("_h", h)
+
+    def text(names):
+        return F.concat_ws("||", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in names])
+
     order = [F.col(c).asc_nulls_first() for c in list(tiebreak) + list(attrs)]
     in_bucket = Window.partitionBy(*keys, ts).orderBy(*order)
-    rows = (rows.withColumn("_prev", F.lag("_h").over(in_bucket))
-            .withColumn("_pos", F.row_number().over(in_bucket)))
-    changed = rows.filter(F.col("_prev").isNull() | (F.col("_h") != F.col("_prev")))
+    # texts and hashes are made after the window, so that they are neither shuffled nor sorted
+    before = {f"_before_{a}": F.lag(a).over(in_bucket) for a in attrs}
+    rows = df.withColumns({**before, "_pos": F.row_number().over(in_bucket)})
+    differs = (F.col("_pos") > 1) & (text(attrs) != text(before))
+    changed = rows.filter((F.col("_pos") == 1) | differs)
     # position of the next change inside the bucket, if any
     changed = changed.withColumn("_next_pos", F.lead("_pos").over(in_bucket))
 
-    per_bucket = rows.groupBy(*keys, ts).agg(
+    per_bucket = rows.withColumn("_h", F.sha2(text(attrs), 256)).groupBy(*keys, ts).agg(
         F.max(F.struct("_pos", "_h"))["_h"].alias("_last_h"),
         F.min(F.struct("_pos", "_h"))["_h"].alias("_first_h"),
-        F.count_if(F.col("_prev").isNotNull() & (F.col("_h") != F.col("_prev"))).alias("_inner"))
+        F.count_if(differs).alias("_inner"))
     by_bucket = Window.partitionBy(*keys).orderBy(ts)
     per_bucket = per_bucket.withColumn("_before", F.lag("_last_h").over(by_bucket))
     per_bucket = per_bucket.withColumn(

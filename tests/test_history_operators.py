@@ -123,3 +123,10 @@ def test_current_values_equal_open_versions(spark, odd):
     df = spark.createDataFrame(rows, "key string, seq int, v string")
     same(H.current_rows(H.history(df, ["key"], "seq", ["v"])).select("key", "v"),
          H.current_values(df, ["key"], "seq", ["v"]))
+
+
+def test_hash_history_shuffles_no_hashes(spark):
+    rows = spark.createDataFrame([("a", "x", 1, 1), ("a", "y", 1, 2)], "k string, v string, ts long, id long")
+    plan = H.hash_history(rows, ["k"], ["v"], "ts", ["id"])._jdf.queryExecution().optimizedPlan().toString()
+    below_windows = plan[plan.rindex("Window ["):].split("\n", 1)[1]
+    assert "sha2(" in plan and "sha2(" not in below_windows
