@@ -130,3 +130,13 @@ def test_hash_history_shuffles_no_hashes(spark):
     plan = H.hash_history(rows, ["k"], ["v"], "ts", ["id"])._jdf.queryExecution().optimizedPlan().toString()
     below_windows = plan[plan.rindex("Window ["):].split("\n", 1)[1]
     assert "sha2(" in plan and "sha2(" not in below_windows
+
+
+def test_hash_history_shuffles_rows_once(spark):
+    # made-up rows; the first has no time and opens no version, but its value is not a change later
+    t = [dt.datetime(2024, 1, d) for d in (1, 2)]
+    rows = spark.createDataFrame([("a", 1, "x", None), ("a", 2, "x", t[0]), ("a", 3, "y", t[1])],
+                                 "k string, id long, v string, ts timestamp")
+    versions = H.hash_history(rows, ["k"], ["v"], "ts", ["id"])
+    assert [(r["v"], r["effective_end_ts"], r["is_current"]) for r in versions.collect()] == [("y", None, True)]
+    assert "ReusedExchange" in versions._jdf.queryExecution().executedPlan().toString()
