@@ -27,6 +27,8 @@ from saleskiln.sources.tables import staged
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 RANK_BUCKET_ROWS = 100_000
+SLICE_BYTES = 500_000        # text encoded at once; each byte takes some 50 bytes then
+CACHED_CHUNKS = 300_000      # distinct chunks whose ids a task remembers
 # The byte-level split of the vocabulary: contractions, letters, digits, other signs, white space
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,7 +61,7 @@ class ByteEncoder:
                                           special_tokens=special)
         self.widths = np.zeros(self.encoding.n_vocab, np.int64)
         self.widths[list(ranks.values())] = [len(piece) for piece in ranks]
-        self.cache = SpanCache()
+        self.cache = SpanCache(CACHED_CHUNKS)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts, and the row offsets into them."""
@@ -120,33 +122,38 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def cut_texts(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_token: int,
+              with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The pieces of all documents of some record batches (doc_id, text)."""
+    encoder = ByteEncoder(tokenizer)
+    for part in row_slices(batches, "text", SLICE_BYTES):
+        ids, ends = encoder(*utf8(part.column("text")))
+        rows: list[tuple] = []
+        for doc, a, b in zip(part.column("doc_id").to_pylist(), ends[:-1].tolist(),
+                             ends[1:].tolist(), strict=True):
+            raw = np.append(ids[a:b], end_token).astype("<u4").tobytes()
+            total = len(raw) // 4
+            at, piece = 0, 0
+            while at < total:
+                size = (total - at) % capacity or capacity
+                cut = raw[4 * at: 4 * (at + size)]
+                rows.append((doc, piece, at, size, zlib.crc32(cut), cut)[: 6 if with_ids else 5])
+                at, piece = at + size, piece + 1
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        columns = list(zip(*rows, strict=True))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, types, strict=False)], names[: len(columns)])
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_token: int,
                   with_ids: bool) -> DataFrame:
     """One row per piece of each document, with the checksum of its ids."""
-    schema = PIECES + (", ids binary" if with_ids else "")
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(tokenizer)
-        for part in row_slices(batches, "text"):
-            ids, ends = encoder(*utf8(part.column("text")))
-            rows: list[tuple] = []
-            for doc, a, b in zip(part.column("doc_id").to_pylist(), ends[:-1].tolist(),
-                                 ends[1:].tolist(), strict=True):
-                raw = np.append(ids[a:b], end_token).astype("<u4").tobytes()
-                total = len(raw) // 4
-                at, piece = 0, 0
-                while at < total:
-                    size = (total - at) % capacity or capacity
-                    cut = raw[4 * at: 4 * (at + size)]
-                    rows.append((doc, piece, at, size, zlib.crc32(cut), cut)[: 6 if with_ids else 5])
-                    at, piece = at + size, piece + 1
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            columns = list(zip(*rows, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=False)], names[: len(columns)])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+        return cut_texts(batches, tokenizer, capacity, end_token, with_ids)
+
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .mapInArrow(run, PIECES + (", ids binary" if with_ids else "")))
 
 
 class Slot(NamedTuple):

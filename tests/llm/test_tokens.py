@@ -2,12 +2,14 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from saleskiln.llm.packing import pack, plan_bins
+from saleskiln.llm.packing import cut_texts, pack, plan_bins
 from saleskiln.llm.token_counts import count_tokens
 from tests.llm.helpers import docs_of, with_clashes
 
@@ -55,6 +57,19 @@ def test_packed_ids_equal_the_library(spark):
     assert pack(docs_of(spark, [(1, "a")]).limit(0), path).count() == 0
 
 
+def test_long_batches_take_little_memory():
+    pick = random.Random(3)
+    texts = [" ".join(f"{pick.randrange(10**5):x}" for _ in range(2000)) for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    try:
+        cut = cut_texts(iter([batch]), os.path.join(FOLDER, "byte_bpe_50k.json"), 1024, 2, with_ids=True)
+        assert len({doc for part in cut for doc in part["doc_id"].to_pylist()}) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_bins_hold_every_piece_once():
     counts = dict(zip(*np.unique(np.random.default_rng(2).integers(1, 65, 3000), return_counts=True), strict=True))
     counts = {int(k): int(v) for k, v in counts.items()}
